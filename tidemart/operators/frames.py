@@ -22,26 +22,47 @@ def with_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_num
     """Number all rows 1..n in ``order`` without funnelling them through one task.
 
     The rows are range-partitioned on the sort key (Spark samples the bounds,
-    so one hot value is split like any other), numbered inside each range, and
-    shifted by the row count of all earlier ranges. Only the per-range counts,
-    one row per partition, are broadcast. ``order`` must be a total order for
-    the numbering to be repeatable.
+    so one hot value is spread over ranges by the later sort columns), sorted
+    inside each range and numbered as they stream out of the sort. The ranged
+    rows are checkpointed so the per-range counts and the rows come from one
+    sampling of the bounds; only the counts, one row per range, are broadcast.
+    ``order`` must be a total order for the numbering to be repeatable.
     """
-    n_parts = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n_parts, *order).withColumn("_range", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
-    counts = local.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(n_parts, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_range", F.spark_partition_id())
+        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_range").cast("bigint"), 33) + 1)
+        .checkpoint()
+    )
+    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_range",
-        (F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
     )
     return (
-        local.join(F.broadcast(offsets), "_range")
-        .withColumn(name, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local"))
+        ranged.join(F.broadcast(offsets), "_range")
+        .withColumn(name, F.col("_offset") + F.col("_local"))
         .drop("_range", "_local", "_offset")
     )
 
 
+def with_group_rank(df: DataFrame, key: str, order: Sequence[Column], name: str = "rank", extra: Sequence[Column] = ()) -> DataFrame:
+    """Rank rows 1..m within each ``key`` by ``order``, also for a key holding most rows.
+
+    Rows are numbered globally by ``(key, order)`` with :func:`with_row_number`;
+    a key's rank is its row number minus the key's first row number. The per-key
+    first number, row count (``_group_rows``) and any ``extra`` aggregates (which
+    may use the global number ``_i``) come from one partially-aggregated groupBy.
+    """
+    numbered = with_row_number(df, [F.col(key).asc_nulls_last(), *order], "_i")
+    firsts = numbered.groupBy(key).agg(F.min("_i").alias("_first"), F.count(F.lit(1)).alias("_group_rows"), *extra)
+    return numbered.join(firsts, key).withColumn(name, F.col("_i") - F.col("_first") + 1).drop("_first", "_i")
+
+
 def unpivot_checks(one_row: DataFrame, checks: Sequence[tuple[str, str, str, str]]) -> DataFrame:
     """Reshape a one-row aggregate into ``(table_name, check_name, passed, observed)`` rows.
 
