@@ -30,10 +30,11 @@ class Run:
         profile: Profile = FULL,
         label: str = "run",
         lake_root: str | None = None,
+        raw: RawTables | None = None,
     ):
         apply_runtime_defaults(spark)
         self.spark = spark
-        self.raw = RawTables(spark, data_dir)
+        self.raw = raw or RawTables(spark, data_dir)
         self.clock = RunClock.of(as_of)
         self.profile = profile
         self.label = label

@@ -45,6 +45,16 @@ class Lake:
         )
         return self.read(layer, name)
 
+    def create_partitioned(self, df: DataFrame, layer: str, name: str, column: str = "_execution_date") -> DataFrame:
+        """Write table ``name`` in full, partitioned by ``column`` (replacing any earlier table)."""
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy(column)
+            .parquet(self.path(layer, name))
+        )
+        return self.read(layer, name)
+
     def append(self, df: DataFrame, layer: str, name: str, column: str | None = None) -> DataFrame:
         writer = df.write.mode("append")
         if column:

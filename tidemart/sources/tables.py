@@ -19,11 +19,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 class RawTables:
     """The four raw tables and the landed-file log of one data folder, read lazily."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, reader=None):
         self.spark = spark
         self.data_dir = data_dir
+        self._reader = reader
 
     def table(self, name: str) -> DataFrame:
+        if self._reader is not None:
+            return self._reader(name)
         return read_table(self.spark, self.data_dir, name)
 
     @cached_property
