@@ -376,3 +376,33 @@ WITH t AS (
 SELECT table_name, latest_execution_date, CAST(DATE '2027-01-01' - latest_execution_date AS INTEGER) AS lag_days,
        (DATE '2027-01-01' - latest_execution_date) <= 1 AS fresh
 FROM t"""
+
+STREAMING_REVENUE_DAILY_SQL = STAGED_CTES + "," + _DAILY_BODY.replace(",\n       CAST(NULL AS TIMESTAMP) AS _updated_at", "")
+
+
+def _late_filtered_orders_sql(max_days: int) -> str:
+    kept = (
+        f"order_id IS NOT NULL AND {parse_date_sql('order_date')} IS NOT NULL "
+        f"AND _execution_date - {parse_date_sql('order_date')} <= {max_days}"
+    )
+    return staged_orders_sql().replace("FROM raw_orders WHERE order_id IS NOT NULL", f"FROM raw_orders WHERE {kept}")
+
+
+STREAMING_REVENUE_WATERMARKED_SQL = (
+    f"WITH stg_orders AS ({_late_filtered_orders_sql(7)}),\n"
+    f"rev_orders AS (SELECT * FROM stg_orders WHERE order_status IN {REVENUE_STATUSES}),"
+    + _DAILY_BODY.replace(",\n       CAST(NULL AS TIMESTAMP) AS _updated_at", "")
+)
+
+_APPLY_ORDER = ", ".join(f"{c} DESC NULLS FIRST" for c in ORDER_RAW)
+
+ORDER_STATE_CHANGES_SQL = f"""
+WITH r AS (
+  SELECT {parse_id_sql('order_id')} AS order_id, coalesce(upper(trim(order_status, ' ')), 'UNKNOWN') AS status,
+         _execution_date,
+         row_number() OVER (PARTITION BY {parse_id_sql('order_id')}
+                            ORDER BY _execution_date ASC, _loaded_at ASC, {_APPLY_ORDER}) AS step
+  FROM raw_orders WHERE order_id IS NOT NULL),
+l AS (SELECT *, lag(status) OVER (PARTITION BY order_id ORDER BY step) AS prev FROM r)
+SELECT order_id, prev AS from_status, status AS to_status, _execution_date AS at
+FROM l WHERE prev IS NULL OR prev <> status"""
