@@ -199,3 +199,20 @@ def order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_products_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy-hitter products by units sold."""
     return estimates.heavy_hitter_products(Run(spark, data_dir).orders)
+
+
+def payment_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each payment attempt fails, from a model fitted on completed and failed attempts."""
+    from tidemart.operators import models
+
+    run = Run(spark, data_dir, label="payment_failure_model")
+    run.stage("stg_orders", "stg_payments")
+    features = models.payment_features(run.payments, run.orders).checkpoint()
+    return models.score_payments(models.fit_payment_failure(features), features)
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast of daily revenue for the 28 days after the last order date."""
+    from tidemart.operators import models
+
+    return models.forecast_revenue(models.daily_series(Run(spark, data_dir).revenue_daily()).checkpoint(), 28)
