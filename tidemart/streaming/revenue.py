@@ -1,10 +1,13 @@
 """The daily revenue mart kept current while raw order rows stream in.
 
 Each order id's current version is kept in the state store and follows the
-latest-version rule over the rows seen so far. When a new row beats the
-stored version, the stateful step emits a retraction of the old version and
-an addition of the new one, so an order can move between dates or out of the
-revenue statuses. Each micro-batch folds these deltas into the per-date
+latest-version rule over the rows seen so far. State is kept per hash bucket
+of order ids, so each micro-batch merges a bucket's new rows into its stored
+versions with one vectorised pandas merge on the sortable version key
+(``streaming.versions``) rather than one Python call per order. When a new
+row beats the stored version, the stateful step emits a retraction of the old
+version and an addition of the new one, so an order can move between dates or
+out of the revenue statuses. Each micro-batch folds these deltas into the per-date
 figures, a table bounded by the number of days, written as a new version per
 batch so a replayed batch rewrites the same version.
 
@@ -20,9 +23,7 @@ version must still be retracted then.
 from __future__ import annotations
 
 import datetime as dt
-import functools
 from collections.abc import Iterator
-from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -33,66 +34,33 @@ from tidemart.config import FULL, Profile
 from tidemart.functions.money import MONEY_SUM, per_unit
 from tidemart.functions.parsing import parse_date, parse_id
 from tidemart.streaming.replay import chunk_starts, run_available, write_chunk
+from tidemart.streaming.versions import version_text
 
-# Raw order columns compared, in table order, after execution date and load time.
-RAW_ORDER_COLUMNS = [
-    "order_id", "customer_id", "product_id", "quantity", "unit_price", "total_amount", "order_date",
-    "order_status", "shipping_address", "_source_file",
-]
-_NUMERIC = {"quantity": int, "unit_price": Decimal, "total_amount": Decimal}
+STATE_BUCKETS = 64
 
-VERSION_STATE = (
-    "exec_day int, loaded_us long, raw array<string>, "
-    "order_day int, revenue boolean, quantity long, amount_cents long"
+BUCKET_STATE = (
+    "keys array<long>, vkeys array<string>, order_days array<int>, revenue array<boolean>, "
+    "quantities array<long>, cents array<long>"
 )
 DELTA_SCHEMA = "order_day int, revenue boolean, sign int, quantity long, amount_cents long"
+_VALUES = ["order_day", "revenue", "quantity", "amount_cents"]
 
 
-@functools.total_ordering
-class _Preferred:
-    """Raw value ordered so that ``max`` prefers the smallest value and ranks null lowest."""
+def stream_inputs(raw_rows: DataFrame, profile: Profile = FULL, buckets: int = STATE_BUCKETS) -> DataFrame:
+    """Per raw row: the state bucket, the order key, its version key and the staged values the mart needs.
 
-    __slots__ = ("v",)
-
-    def __init__(self, v):
-        self.v = v
-
-    def __eq__(self, other):
-        return self.v == other.v
-
-    def __lt__(self, other):
-        if self.v is None:
-            return other.v is not None
-        if other.v is None:
-            return False
-        return self.v > other.v
-
-
-def _typed(name: str, text):
-    if text is None:
-        return None
-    return _NUMERIC.get(name, str)(text)
-
-
-def version_key(exec_day: int, loaded_us: int, raw: list) -> tuple:
-    """Sort key whose maximum is the current version by the latest-version rule."""
-    return (exec_day, loaded_us, tuple(_Preferred(_typed(n, v)) for n, v in zip(RAW_ORDER_COLUMNS, raw)))
-
-
-def stream_inputs(raw_rows: DataFrame, profile: Profile = FULL) -> DataFrame:
-    """Per raw row: the key, the version ordering fields and the staged values the mart needs.
-
-    Staged values come from the same rules as batch staging, applied row by row.
+    Staged values follow the batch staging rules, applied row by row.
     """
     q, p, amount = F.col("quantity"), F.col("unit_price"), F.col("total_amount")
     staged_amount = F.coalesce(amount, (q * p).try_cast("decimal(18,2)")) if profile.clean else amount
     status = F.coalesce(F.upper(F.trim("order_status")), F.lit("UNKNOWN")) if profile.clean else F.upper("order_status")
     staged_qty = F.coalesce(q, F.lit(1).cast("bigint")) if profile.clean else q
+    key = parse_id("order_id")
     return raw_rows.where(F.col("order_id").isNotNull()).select(
-        parse_id("order_id").alias("key"),
+        F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("bucket"),
+        key.alias("key"),
+        version_text(F.col("_execution_date"), F.col("_loaded_at")).alias("vkey"),
         F.datediff("_execution_date", F.lit(dt.date(1970, 1, 1))).alias("exec_day"),
-        F.unix_micros("_loaded_at").alias("loaded_us"),
-        F.array(*[F.col(c).cast("string") for c in RAW_ORDER_COLUMNS]).alias("raw"),
         F.datediff(parse_date("order_date"), F.lit(dt.date(1970, 1, 1))).alias("order_day"),
         status.isin(*profile.revenue_statuses).alias("revenue"),
         staged_qty.alias("quantity"),
@@ -100,34 +68,46 @@ def stream_inputs(raw_rows: DataFrame, profile: Profile = FULL) -> DataFrame:
     )
 
 
-def _apply_versions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
+def _plain(series: pd.Series, kind=None) -> list:
+    """Python values for the state store: None for missing, and exact ints where the column is integral."""
+    if kind is None:
+        return series.astype(object).where(series.notna(), None).tolist()
+    return [None if pd.isna(v) else kind(v) for v in series]
+
+
+def _apply_bucket(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Merge a bucket's new rows into its stored current versions; emit retractions and additions."""
+    new = pd.concat(list(batches), ignore_index=True)
+    if new.empty:
         return
-    current = state.get if state.exists else None
-    best = current
-    best_key = version_key(current[0], current[1], list(current[2])) if current else None
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            k = version_key(row.exec_day, row.loaded_us, list(row.raw))
-            if best_key is None or k > best_key:
-                best_key = k
-                best = (
-                    int(row.exec_day), int(row.loaded_us), list(row.raw),
-                    None if pd.isna(row.order_day) else int(row.order_day), bool(row.revenue),
-                    None if pd.isna(row.quantity) else int(row.quantity),
-                    None if pd.isna(row.amount_cents) else int(row.amount_cents),
-                )
-    if best is current:
+    new = new.sort_values("vkey", kind="stable").drop_duplicates("key", keep="last")
+    if state.exists:
+        keys, vkeys, days, revenue, quantities, cents = state.get
+        old = pd.DataFrame(
+            {"key": keys, "vkey": vkeys, "order_day": days, "revenue": revenue, "quantity": quantities, "amount_cents": cents}
+        ).astype({"key": "int64"})
+    else:
+        old = pd.DataFrame({"key": pd.Series([], dtype="int64"), "vkey": pd.Series([], dtype=object)})
+        for c in _VALUES:
+            old[c] = pd.Series([], dtype=object)
+    merged = new.merge(old, on="key", how="left", suffixes=("", "_old"))
+    wins = merged[merged["vkey_old"].isna() | (merged["vkey"] > merged["vkey_old"])]
+    if wins.empty:
         return
-    out = []
-    for version, sign in ((current, -1), (best, 1)):
-        if version is not None:
-            out.append({"order_day": version[3], "revenue": version[4], "sign": sign, "quantity": version[5], "amount_cents": version[6]})
-    state.update(best)
-    yield pd.DataFrame(out, columns=["order_day", "revenue", "sign", "quantity", "amount_cents"]).astype(
-        {"order_day": "Int32", "sign": "int32", "quantity": "Int64", "amount_cents": "Int64"}
+    retracted = wins[wins["vkey_old"].notna()]
+    deltas = pd.concat(
+        [
+            pd.DataFrame({c: retracted[f"{c}_old"].to_numpy() for c in _VALUES} | {"sign": -1}),
+            pd.DataFrame({c: wins[c].to_numpy() for c in _VALUES} | {"sign": 1}),
+        ],
+        ignore_index=True,
     )
+    kept = old[~old["key"].isin(wins["key"])]
+    current = pd.concat([kept, wins[["key", "vkey", *_VALUES]]], ignore_index=True)
+    kinds = {"key": int, "vkey": str, "order_day": int, "revenue": bool, "quantity": int, "amount_cents": int}
+    state.update(tuple(_plain(current[c], kinds[c]) for c in ["key", "vkey", *_VALUES]))
+    out = deltas[["order_day", "revenue", "sign", "quantity", "amount_cents"]]
+    yield out.astype({"order_day": "Int32", "revenue": "boolean", "sign": "int32", "quantity": "Int64", "amount_cents": "Int64"})
 
 
 def fold_deltas(deltas: DataFrame, previous: DataFrame | None) -> DataFrame:
@@ -205,8 +185,8 @@ class LiveRevenue:
         if self.max_lateness_days is not None:
             lateness = F.col("exec_day") - F.col("order_day")
             inputs = inputs.where(F.col("order_day").isNotNull() & (lateness <= self.max_lateness_days))
-        deltas = inputs.groupBy("key").applyInPandasWithState(
-            _apply_versions, DELTA_SCHEMA, VERSION_STATE, "append", GroupStateTimeout.NoTimeout
+        deltas = inputs.groupBy("bucket").applyInPandasWithState(
+            _apply_bucket, DELTA_SCHEMA, BUCKET_STATE, "append", GroupStateTimeout.NoTimeout
         )
         writer = deltas.writeStream.foreachBatch(lambda df, batch_id: self._fold(df, batch_id))
         run_available(writer, self.checkpoint)

@@ -19,44 +19,61 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemart.functions.parsing import parse_id
 from tidemart.streaming.replay import chunk_starts, run_available, write_chunk
-from tidemart.streaming.revenue import RAW_ORDER_COLUMNS, version_key
+from tidemart.streaming.versions import version_text
 
-STATE = "status string, exec_day int, loaded_us long, raw array<string>"
+STATE_BUCKETS = 64
+BUCKET_STATE = "keys array<long>, statuses array<string>, vkeys array<string>"
 TRANSITIONS = "order_id long, from_status string, to_status string, at date"
 
 
-def change_inputs(raw_rows: DataFrame) -> DataFrame:
-    """Keyed rows with their normalised status and application order fields."""
+def change_inputs(raw_rows: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
+    """Keyed rows with their state bucket, normalised status, execution date and version key."""
+    key = parse_id("order_id")
     return raw_rows.where(F.col("order_id").isNotNull()).select(
-        parse_id("order_id").alias("key"),
+        F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("bucket"),
+        key.alias("key"),
         F.coalesce(F.upper(F.trim("order_status")), F.lit("UNKNOWN")).alias("status"),
-        F.datediff("_execution_date", F.lit(dt.date(1970, 1, 1))).alias("exec_day"),
-        F.unix_micros("_loaded_at").alias("loaded_us"),
-        F.array(*[F.col(c).cast("string") for c in RAW_ORDER_COLUMNS]).alias("raw"),
+        F.col("_execution_date").alias("at"),
+        version_text(F.col("_execution_date"), F.col("_loaded_at")).alias("vkey"),
     )
 
 
-def _apply_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = [r for pdf in batches for r in pdf.itertuples(index=False)]
-    # Application order is ascending by the latest-version rule: the current version is applied last.
-    rows.sort(key=lambda r: version_key(r.exec_day, r.loaded_us, list(r.raw)))
-    current = state.get if state.exists else None
-    status = current[0] if current else None
-    last_key = version_key(current[1], current[2], list(current[3])) if current else None
-    out = []
-    for r in rows:
-        k = version_key(r.exec_day, r.loaded_us, list(r.raw))
-        if last_key is not None and k < last_key:
-            continue
-        if r.status != status:
-            out.append((int(key[0]), status, r.status, dt.date(1970, 1, 1) + dt.timedelta(days=int(r.exec_day))))
-            status = r.status
-        last_key = k
-        current = (status, int(r.exec_day), int(r.loaded_us), list(r.raw))
-    if current is not None:
-        state.update(current)
-    if out:
-        yield pd.DataFrame(out, columns=["order_id", "from_status", "to_status", "at"])
+def _apply_bucket(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Apply a bucket's new rows in version order to the stored statuses; emit status changes."""
+    rows = pd.concat(list(batches), ignore_index=True)
+    if rows.empty:
+        return
+    if state.exists:
+        keys, statuses, vkeys = state.get
+        old = pd.DataFrame({"key": keys, "status_old": statuses, "vkey_old": vkeys}).astype({"key": "int64"})
+    else:
+        old = pd.DataFrame(
+            {"key": pd.Series([], dtype="int64"), "status_old": pd.Series([], dtype=object), "vkey_old": pd.Series([], dtype=object)}
+        )
+    rows = rows.merge(old, on="key", how="left")
+    rows = rows[rows["vkey_old"].isna() | (rows["vkey"] >= rows["vkey_old"])]
+    rows = rows.sort_values(["key", "vkey"], kind="stable")
+    previous = rows.groupby("key", sort=False)["status"].shift(1)
+    rows = rows.assign(prev=previous.where(previous.notna(), rows["status_old"]))
+    changed = rows[rows["prev"].isna() | (rows["prev"] != rows["status"])]
+    last = rows.drop_duplicates("key", keep="last")
+    current = pd.concat(
+        [
+            old[~old["key"].isin(last["key"])].rename(columns={"status_old": "status", "vkey_old": "vkey"}),
+            last[["key", "status", "vkey"]],
+        ],
+        ignore_index=True,
+    )
+    state.update((current["key"].astype("int64").tolist(), current["status"].tolist(), current["vkey"].tolist()))
+    if not changed.empty:
+        yield pd.DataFrame(
+            {
+                "order_id": changed["key"].astype("int64").to_numpy(),
+                "from_status": changed["prev"].astype(object).where(changed["prev"].notna(), None).to_numpy(),
+                "to_status": changed["status"].to_numpy(),
+                "at": changed["at"].to_numpy(),
+            }
+        )
 
 
 class OrderStateStream:
@@ -74,8 +91,8 @@ class OrderStateStream:
 
     def run(self, raw_schema) -> None:
         rows = self.spark.readStream.schema(raw_schema).parquet(self.source)
-        changes = change_inputs(rows).groupBy("key").applyInPandasWithState(
-            _apply_changes, TRANSITIONS, STATE, "append", GroupStateTimeout.NoTimeout
+        changes = change_inputs(rows).groupBy("bucket").applyInPandasWithState(
+            _apply_bucket, TRANSITIONS, BUCKET_STATE, "append", GroupStateTimeout.NoTimeout
         )
         run_available(changes.writeStream.foreachBatch(self._write), self.checkpoint)
 
