@@ -1,0 +1,63 @@
+"""Synthetic data: value ranges, key integrity, weights and repeatability."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from tidemart.operators import generate as g
+
+DAY = dt.date(2026, 6, 1)
+
+
+def test_customers_and_products_follow_their_ranges(spark):
+    customers = g.generate_customers(spark, 2000, DAY, seed=7)
+    rows = customers.collect()
+    assert [int(r.customer_id) for r in rows] == list(range(1, 2001))
+    assert all(r.first_name in g.FIRST_NAMES and r.last_name in g.LAST_NAMES for r in rows)
+    assert all(r.email.startswith(f"{r.first_name.lower()}.{r.last_name.lower()}") for r in rows)
+    ages = [(DAY - dt.date.fromisoformat(r.created_at)).days for r in rows]
+    assert min(ages) >= 0 and max(ages) <= 1000
+    products = g.generate_products(spark, 1000, seed=7).collect()
+    assert all(p.subcategory in g.CATEGORIES[p.category] for p in products)
+    assert all(10 <= float(p.price) <= 500 and 0.39 * float(p.price) <= float(p.cost) <= 0.71 * float(p.price) for p in products)
+    assert all(0 <= p.stock_quantity <= 500 for p in products)
+
+
+def test_orders_reference_existing_keys_and_weights_hold(spark):
+    customers = spark.createDataFrame([(str(i),) for i in (5, 9, 40, 77)], "customer_id string")
+    products = spark.createDataFrame([(str(i),) for i in (1, 2)], "product_id string")
+    orders = g.generate_orders(spark, 20000, customers, products, DAY, seed=3)
+    rows = orders.collect()
+    assert len(rows) == 20000 and len({r.order_id for r in rows}) == 20000
+    assert {r.customer_id for r in rows} == {"5", "9", "40", "77"} and {r.product_id for r in rows} == {"1", "2"}
+    assert all(1 <= r.quantity <= 5 and r.total_amount == round(r.quantity * r.unit_price, 2) for r in rows)
+    share = sum(r.order_status == "COMPLETED" for r in rows) / len(rows)
+    assert abs(share - 0.60) < 0.02
+    payments = g.generate_payments(orders, DAY).collect()
+    assert len(payments) == 20000 and {p.order_id for p in payments} == {r.order_id for r in rows}
+    assert abs(sum(p.payment_status == "FAILED" for p in payments) / len(payments) - 0.05) < 0.01
+
+
+def test_generation_is_repeatable_and_partition_independent(spark):
+    a = g.generate_customers(spark, 500, DAY, seed=11)
+    b = g.generate_customers(spark, 500, DAY, seed=11).repartition(7)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    c = g.generate_customers(spark, 500, DAY, seed=12)
+    assert a.exceptAll(c).count() > 0
+
+
+def test_generated_day_reads_back_through_staging(spark, tmp_path):
+    from tidemart.operators.staging import stage_orders
+    from tidemart.schemas import RAW_SCHEMAS
+
+    paths = g.generate_day(spark, str(tmp_path), DAY, n_customers=50, n_products=20, n_orders=300, seed=5)
+    raw = spark.read.options(header=True, escape='"', multiLine=True).csv(paths["orders"])
+    typed = raw.select(
+        *[F.col(f.name).cast(f.dataType) for f in RAW_SCHEMAS["raw_orders"].fields if f.name in raw.columns],
+        F.current_timestamp().alias("_loaded_at"), F.lit("orders.csv").alias("_source_file"), F.lit(DAY).alias("_execution_date"),
+    )
+    staged = stage_orders(typed)
+    assert staged.count() == 300
+    assert staged.where(F.col("order_date") == F.lit(DAY)).count() == 300
