@@ -17,9 +17,7 @@ from pyspark.sql import types as T
 from tidemart.config import BASIC, RunClock
 from tidemart.operators import ingest, quality, reports
 from tidemart.operators.staging import stage_orders
-from tidemart.operators.versions import keep_latest
 from tidemart.plans.context import Run
-from tidemart.schemas import RAW_TABLES
 from tidemart.sources import exports, landing
 from tidemart.sources.layers import Lake
 from tidemart.sources.tables import RawTables

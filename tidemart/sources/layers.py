@@ -24,12 +24,6 @@ class Lake:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 
-    def exists(self, layer: str, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
-
     def replace(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Overwrite table ``name`` in full and return it as read back."""
         df.write.mode("overwrite").parquet(self.path(layer, name))

@@ -9,7 +9,6 @@ differs from the order's previous status is emitted as a transition.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd
