@@ -40,6 +40,7 @@ CASES = [
     (a.raw_order_versions, q.RAW_ORDER_VERSIONS_SQL),
     (a.order_restatements, q.ORDER_RESTATEMENTS_SQL),
     (a.late_arriving_orders, q.LATE_ARRIVING_ORDERS_SQL),
+    (a.customer_history, q.CUSTOMER_HISTORY_SQL),
 ]
 
 
@@ -48,3 +49,14 @@ CASES = [
 def test_job_matches_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_matches(job(spark, data_dir), data_dir, sql)
+
+
+def test_current_history_rows_match_staged_customers(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tidemart.plans import core
+
+    current = a.customer_history(spark, sf001).where("is_current").drop("valid_from", "valid_to", "is_current")
+    staged = core.stage_customers(spark, sf001).select("customer_id", "email", "phone", "address", "country")
+    assert current.exceptAll(staged).count() == 0 and staged.exceptAll(current).count() == 0
+    assert a.customer_history(spark, sf001).groupBy("customer_id").agg(F.count_if("is_current").alias("n")).where("n <> 1").count() == 0

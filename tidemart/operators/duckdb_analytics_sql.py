@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tidemart.operators.duckdb_sql import (
+    CUSTOMER_RAW,
     MART_CTES,
     ORDER_RAW,
     STAGED_CTES,
@@ -280,3 +281,24 @@ p AS (SELECT order_id, CAST(min(_execution_date) - min(od) AS INTEGER) AS latene
 l AS (SELECT lateness_days, count(*) AS orders, sum(s.total_amount) AS revenue
       FROM p LEFT JOIN stg_orders s ON p.order_id = s.order_id GROUP BY 1)
 SELECT lateness_days, orders, revenue::DOUBLE / (sum(revenue) OVER ())::DOUBLE AS revenue_share FROM l"""
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH d AS (
+  SELECT * FROM (
+    SELECT {parse_id_sql('customer_id')} AS customer_id, _execution_date, lower(trim(email, ' ')) AS email, phone, address,
+           coalesce(upper(trim(country, ' ')), 'UNKNOWN') AS country,
+           row_number() OVER (PARTITION BY {parse_id_sql('customer_id')}, _execution_date
+                              ORDER BY _loaded_at DESC, {", ".join(c + " ASC NULLS LAST" for c in CUSTOMER_RAW)}) AS r
+    FROM raw_customers WHERE customer_id IS NOT NULL) WHERE r = 1),
+c AS (
+  SELECT *, lag(email) OVER w AS pe, lag(phone) OVER w AS pp, lag(address) OVER w AS pa, lag(country) OVER w AS pc,
+         row_number() OVER w AS n
+  FROM d WINDOW w AS (PARTITION BY customer_id ORDER BY _execution_date)),
+s AS (
+  SELECT * FROM c WHERE n = 1 OR email IS DISTINCT FROM pe OR phone IS DISTINCT FROM pp
+                      OR address IS DISTINCT FROM pa OR country IS DISTINCT FROM pc)
+SELECT customer_id, _execution_date AS valid_from,
+       lead(_execution_date) OVER (PARTITION BY customer_id ORDER BY _execution_date) AS valid_to,
+       email, phone, address, country,
+       lead(_execution_date) OVER (PARTITION BY customer_id ORDER BY _execution_date) IS NULL AS is_current
+FROM s"""

@@ -28,7 +28,7 @@ def earliest_first(raw_columns: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in LINEAGE_ORDER] + [F.col(c).desc_nulls_first() for c in tail]
 
 
-def keep_first(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
+def keep_first(df: DataFrame, key: str | Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per ``key``: the first in ``order``.
 
     ``row_number() == 1`` is planned as a group limit that runs before the
@@ -36,7 +36,8 @@ def keep_first(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
     (such as junk ids that all parse to 0) is cut to one row per map task
     before it reaches a single reducer.
     """
-    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    keys = [key] if isinstance(key, str) else list(key)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn("_version_rank", rank).where(F.col("_version_rank") == 1).drop("_version_rank")
 
 

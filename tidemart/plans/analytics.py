@@ -216,3 +216,10 @@ def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidemart.operators import models
 
     return models.forecast_revenue(models.daily_series(Run(spark, data_dir).revenue_daily()).checkpoint(), 28)
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of each customer's email, phone, address and country across all loads."""
+    from tidemart.operators import history
+
+    return history.customer_history(Run(spark, data_dir).raw.customers)
