@@ -141,3 +141,17 @@ def test_end_to_end_is_repeatable(spark, sf0001):
     first = {(r.table_name, r.check_name): (r.passed, r.observed) for r in runs.end_to_end_run(spark, sf0001).collect()}
     second = {(r.table_name, r.check_name): (r.passed, r.observed) for r in runs.end_to_end_run(spark, sf0001).collect()}
     assert first == second and len(first) == 11
+
+
+def test_rejections_summarise_invalid_deliveries(spark, sf0001):
+    from collections import Counter
+
+    got = {(r.entity, r.execution_date, r.reason): (r.files, r.records) for r in runs.landed_file_rejections(spark, sf0001).collect()}
+    expected_files, expected_records = Counter(), Counter()
+    for r in Run(spark, sf0001).raw.landed_files.dropDuplicates(["file_name", "arrived_at"]).collect():
+        reason, n = brute_verdict(r.entity, r.body)
+        if reason is not None:
+            key = (r.entity, dt.date.fromisoformat(re.match(r"^[A-Za-z]+_(\d{4}-\d{2}-\d{2})", r.file_name).group(1)), reason)
+            expected_files[key] += 1
+            expected_records[key] += n
+    assert got == {k: (expected_files[k], expected_records[k]) for k in expected_files}

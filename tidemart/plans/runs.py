@@ -256,3 +256,12 @@ def end_to_end_run(spark: SparkSession, data_dir: str, as_of=DAILY_AS_OF) -> Dat
     return raw_checks.unionByName(mart_checks)
 
 
+
+
+def landed_file_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected landed deliveries per entity, execution date (from the file name) and reason, with their records."""
+    verdicts = landed_file_validation(spark, data_dir).where(~F.col("valid"))
+    file_date = F.to_date(F.regexp_extract("file_name", landing.FILE_DATE, 1))
+    return verdicts.groupBy("entity", file_date.alias("execution_date"), "reason").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("records").cast("bigint").alias("records")
+    )
