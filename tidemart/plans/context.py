@@ -74,9 +74,15 @@ class Run:
         return self.staged("stg_payments")
 
     def stage(self, *names: str) -> None:
-        """Write staged tables in full and read them back for later steps."""
-        for name in names or ("stg_orders", "stg_customers", "stg_products", "stg_payments"):
-            self._staged[name] = self.lake.replace(self.staged(name), "staging", name)
+        """Write staged tables in full and read them back for later steps.
+
+        The tables are independent, so they are written by concurrent jobs that
+        share the cluster's task slots.
+        """
+        names = names or ("stg_orders", "stg_customers", "stg_products", "stg_payments")
+        plans = {name: self.staged(name) for name in names}
+        written = concurrently({name: (lambda n=name: self.lake.replace(plans[n], "staging", n)) for name in names})
+        self._staged.update(written)
 
     # Marts, as plans over the current staged frames.
     def revenue_daily(self) -> DataFrame:
@@ -89,9 +95,24 @@ class Run:
         return marts.build_customer_ltv(self.orders, self.customers, self.clock, self.profile)
 
     def build_marts(self) -> dict[str, DataFrame]:
-        """Write the three marts in full (after staging is written) and return them read back."""
-        return {
-            "mart_revenue_daily": self.lake.replace(self.revenue_daily(), "mart", "mart_revenue_daily"),
-            "mart_top_products": self.lake.replace(self.top_products(), "mart", "mart_top_products"),
-            "mart_customer_ltv": self.lake.replace(self.customer_ltv(), "mart", "mart_customer_ltv"),
+        """Write the three marts in full (after staging is written) and return them read back.
+
+        The marts only read staging, so they are written by concurrent jobs.
+        """
+        plans = {
+            "mart_revenue_daily": self.revenue_daily(),
+            "mart_top_products": self.top_products(),
+            "mart_customer_ltv": self.customer_ltv(),
         }
+        return concurrently({name: (lambda n=name: self.lake.replace(plans[n], "mart", n)) for name in plans})
+
+
+def concurrently(tasks: dict) -> dict:
+    """Run independent Spark actions from driver threads and return their results by name."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(tasks) <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
