@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemart.session import checkpointed
+
 
 def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate ``totals`` to every row of ``df``.
@@ -29,12 +31,11 @@ def with_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_num
     ``order`` must be a total order for the numbering to be repeatable.
     """
     n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    ranged = checkpointed(
         df.repartitionByRange(n_parts, *order)
         .sortWithinPartitions(*order)
         .withColumn("_range", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_range").cast("bigint"), 33) + 1)
-        .checkpoint()
     )
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemart.session import checkpointed
+
 
 def normalised_phone(c) -> "F.Column":
     """Digits of a phone, after a ``+`` when the text starts with one; null when it has no digit."""
@@ -34,19 +36,17 @@ def contact_links(staged_customers: DataFrame) -> DataFrame:
 
 def connected_accounts(staged_customers: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``customer_id, group_id, group_size``: group_id is the least account id of its person."""
-    links = contact_links(staged_customers).checkpoint()
-    labels = staged_customers.select("customer_id", F.col("customer_id").alias("label")).distinct().checkpoint()
+    links = checkpointed(contact_links(staged_customers))
+    labels = checkpointed(staged_customers.select("customer_id", F.col("customer_id").alias("label")).distinct())
     for _ in range(max_rounds):
         node_label = links.join(labels, "customer_id").groupBy("node").agg(F.min("label").alias("node_label"))
         offered = links.join(node_label, "node").groupBy("customer_id").agg(F.min("node_label").alias("offered"))
-        updated = (
-            labels.join(offered, "customer_id", "left")
-            .select(
+        updated = checkpointed(
+            labels.join(offered, "customer_id", "left").select(
                 "customer_id",
                 F.least("label", F.coalesce("offered", "label")).alias("label"),
                 (F.coalesce(F.col("offered"), F.col("label")) < F.col("label")).alias("moved"),
             )
-            .checkpoint()
         )
         moved = updated.where("moved").limit(1).count()
         labels = updated.drop("moved")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemart.operators import analytics, audits, customers, estimates, identity, marts, payments
 from tidemart.plans.context import Run
+from tidemart.session import checkpointed
 
 
 def revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,7 +208,7 @@ def payment_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     run = Run(spark, data_dir, label="payment_failure_model")
     run.stage("stg_orders", "stg_payments")
-    features = models.payment_features(run.payments, run.orders).checkpoint()
+    features = checkpointed(models.payment_features(run.payments, run.orders))
     return models.score_payments(models.fit_payment_failure(features), features)
 
 
@@ -215,7 +216,7 @@ def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast of daily revenue for the 28 days after the last order date."""
     from tidemart.operators import models
 
-    return models.forecast_revenue(models.daily_series(Run(spark, data_dir).revenue_daily()).checkpoint(), 28)
+    return models.forecast_revenue(checkpointed(models.daily_series(Run(spark, data_dir).revenue_daily())), 28)
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, ANSI arithmetic and adaptive
 # execution (runtime join strategy, partition coalescing and skew splitting).
@@ -36,23 +36,34 @@ def apply_runtime_defaults(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, taken from ``spark.checkpoint.dir``.
+    """The cluster's shared folder for checkpoints and job output.
 
-    Lineage cuts (``DataFrame.checkpoint``) and job output that must survive
-    the loss of an executor go below it. It is never a machine-local default:
-    a session without the setting is an error.
+    It is ``spark.checkpoint.dir`` when the session names one (or a checkpoint
+    folder set on the context). Otherwise it is a folder below the session's
+    table warehouse (``spark.sql.warehouse.dir``), which every executor can
+    reach. That folder then also becomes the checkpoint folder, so lineage
+    cuts (``DataFrame.checkpoint``) never go to a machine-local default.
     """
-    conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
     if conf_dir:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(conf_dir)
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    fallback = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tidemart"
+    sc.setCheckpointDir(f"{fallback}/checkpoints")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder path below the shared folder for one run's output."""
     return f"{shared_dir(spark)}/tidemart/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised in the shared checkpoint folder, with its lineage cut."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

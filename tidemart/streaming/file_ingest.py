@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemart.session import checkpointed
 from tidemart.sources import landing
 from tidemart.streaming.replay import run_available
 
@@ -37,7 +38,7 @@ class OrderFileStream:
         self.rejects_path = f"{self.root}/rejects"
 
     def _process(self, files: DataFrame, batch_id: int) -> None:
-        records = files.mapInPandas(landing._tokenise, landing.RECORD_SCHEMA).checkpoint()
+        records = checkpointed(files.mapInPandas(landing._tokenise, landing.RECORD_SCHEMA))
         verdicts = landing.validate_records(records, "orders")
         valid = verdicts.where("valid").select("path")
         rows = landing.bind_entity(records.join(valid, "path", "left_semi"), "orders")
