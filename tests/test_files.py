@@ -155,3 +155,41 @@ def test_rejections_summarise_invalid_deliveries(spark, sf0001):
             expected_files[key] += 1
             expected_records[key] += n
     assert got == {k: (expected_files[k], expected_records[k]) for k in expected_files}
+
+
+def _brute_orders(landed_rows):
+    """Rows of the valid latest delivery of each order file, bound by header name (pure Python)."""
+    latest = {}
+    for r in landed_rows:
+        if r.entity == "orders" and (r.file_name not in latest or r.arrived_at > latest[r.file_name].arrived_at):
+            latest[r.file_name] = r
+    out = []
+    for name, r in latest.items():
+        if brute_verdict("orders", r.body)[0] is not None:
+            continue
+        text = r.body[1:] if r.body.startswith("\ufeff") else r.body
+        records = [x for x in csv.reader(io.StringIO(text, newline="")) if x]
+        header = [h.strip(" ").lstrip("\ufeff").strip(" ") for h in records[0]]
+        day = dt.date.fromisoformat(re.match(r"^[A-Za-z]+_(\d{4}-\d{2}-\d{2})", name).group(1))
+        for rec in records[1:]:
+            row = {}
+            for f in ENTITY_COLUMNS["orders"]:
+                v = rec[header.index(f.name)]
+                v = None if v in NULL_TOKENS else v
+                if v is not None and f.name == "quantity":
+                    v = int(v.strip(" "))
+                elif v is not None and f.name in ("unit_price", "total_amount"):
+                    v = Decimal(v.strip(" ")).quantize(Decimal("0.01"))
+                row[f.name] = v
+            out.append(tuple(row[f.name] for f in ENTITY_COLUMNS["orders"]) + (name, day))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd_dir"])
+def test_parse_landed_orders_matches_brute_force(spark, request, folder):
+    from collections import Counter
+
+    data_dir = request.getfixturevalue(folder)
+    got = Counter(tuple(r) for r in runs.parse_landed_orders(spark, data_dir).collect())
+    expected = Counter(_brute_orders(Run(spark, data_dir).raw.landed_files.collect()))
+    assert got == expected and sum(got.values()) > 0
