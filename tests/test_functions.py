@@ -90,3 +90,26 @@ def test_group_rank_matches_window(spark):
     got = with_group_rank(df, "k", order, "r").select("id", "r", "_group_rows")
     want = df.select("id", F.row_number().over(Window.partitionBy("k").orderBy(*order)).alias("r"), F.count(F.lit(1)).over(Window.partitionBy("k")).alias("_group_rows"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_per_unit_rounds_half_up_exactly_for_large_counts(spark):
+    import random
+    from decimal import ROUND_HALF_UP
+
+    from tidemart.functions import per_unit
+
+    rng = random.Random(5)
+    rows = []
+    for _ in range(500):
+        n = rng.choice([1, 2, 3, 7, 10**5, 10**9 + 7, 3 * 10**11 + 1])
+        k = rng.randint(-(10**6), 10**6)
+        cents = (2 * k + 1) * n // 2 + rng.choice([-1, 0, 1])
+        rows.append((Decimal(cents) / 100, n))
+    rows += [(None, 3), (Decimal("1.00"), 0)]
+    got = spark.createDataFrame(rows, "t decimal(28,2), n long").select("t", "n", per_unit("t", "n").alias("q")).collect()
+    for r in got:
+        if r.t is None or r.n == 0:
+            assert r.q is None
+            continue
+        exact = (abs(r.t) / r.n).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        assert r.q == (-exact if r.t < 0 else exact), (r.t, r.n)

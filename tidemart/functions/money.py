@@ -19,10 +19,25 @@ def _col(c: Column | str) -> Column:
 
 
 def per_unit(total: Column | str, count: Column | str, dtype: str = MONEY_SUM) -> Column:
-    """``total / count`` rounded half up to 2 decimals; null when either is null or count is 0."""
+    """``total / count`` rounded half up to cents, exactly; null when either is null or count is 0.
+
+    ``total`` has two decimals. The quotient is taken in integer cents,
+    ``(2 |cents| + n) div 2n`` with a remainder correction, so no intermediate
+    rounding can move a result that lies just below half a cent, however large
+    ``count`` grows.
+    """
     total, count = _col(total), _col(count)
-    quotient = F.try_divide(total, count.cast("decimal(20,0)"))
-    return F.round(quotient, 2).cast(dtype)
+    wide = "decimal(38,0)"
+    cents = (total * F.lit(100)).cast(wide)
+    n = count.cast(wide)
+    num = (F.abs(cents) * F.lit(2) + n).cast(wide)
+    den = (n * F.lit(2)).cast(wide)
+    guess = F.floor(F.try_divide(num, den)).cast(wide)
+    rest = num - guess * den
+    exact = F.when(rest < 0, guess - 1).when(rest >= den, guess + 1).otherwise(guess)
+    signed = F.when(cents < 0, -exact).otherwise(exact)
+    result = (signed.cast(wide) * F.lit(0.01).cast("decimal(3,2)")).cast(dtype)
+    return F.when(n > 0, result)
 
 
 def plain_money_text(c: Column | str) -> Column:
