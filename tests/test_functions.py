@@ -113,3 +113,21 @@ def test_per_unit_rounds_half_up_exactly_for_large_counts(spark):
             continue
         exact = (abs(r.t) / r.n).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
         assert r.q == (-exact if r.t < 0 else exact), (r.t, r.n)
+
+
+def test_percent_half_up_matches_decimal_arithmetic(spark):
+    import random
+    from decimal import ROUND_HALF_UP
+
+    from tidemart.functions.money import percent_half_up
+
+    rng = random.Random(9)
+    rows = [(Decimal(rng.randint(-10**9, 10**9)) / 100, Decimal(rng.choice([1, -1]) * rng.randint(1, 10**10)) / 100) for _ in range(500)]
+    rows += [(Decimal("1.00"), Decimal("8.00")), (Decimal("-1.00"), Decimal("8.00")), (Decimal("5.00"), Decimal("0.00"))]
+    got = spark.createDataFrame(rows, "p decimal(28,2), w decimal(28,2)").select("p", "w", percent_half_up("p", "w", "decimal(38,2)").alias("q")).collect()
+    for r in got:
+        if r.w == 0:
+            assert r.q is None
+            continue
+        exact = (abs(r.p) * 100 / abs(r.w)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        assert r.q == (-exact if (r.p < 0) != (r.w < 0) and r.p != 0 else exact), (r.p, r.w)

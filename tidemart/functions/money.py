@@ -18,26 +18,40 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def divide_half_up(num: Column, den: Column) -> Column:
+    """``num / den`` for integers, rounded half up (away from zero on ties), exactly.
+
+    ``(2 |num| + |den|) div 2 |den|`` is found with a decimal division and then
+    corrected by its remainder, so no intermediate rounding can flip a
+    quotient that lies just below a tie. Null when ``den`` is 0 or null.
+    """
+    wide = "decimal(38,0)"
+    a, b = F.abs(num.cast(wide)), F.abs(den.cast(wide))
+    top = (a * F.lit(2) + b).cast(wide)
+    bottom = (b * F.lit(2)).cast(wide)
+    guess = F.floor(F.try_divide(top, bottom)).cast(wide)
+    rest = top - guess * bottom
+    q = F.when(rest < 0, guess - 1).when(rest >= bottom, guess + 1).otherwise(guess)
+    negative = (num < 0) != (den < 0)
+    return F.when(b > 0, F.when(negative & (a > 0), -q).otherwise(q).cast(wide))
+
+
 def per_unit(total: Column | str, count: Column | str, dtype: str = MONEY_SUM) -> Column:
     """``total / count`` rounded half up to cents, exactly; null when either is null or count is 0.
 
-    ``total`` has two decimals. The quotient is taken in integer cents,
-    ``(2 |cents| + n) div 2n`` with a remainder correction, so no intermediate
-    rounding can move a result that lies just below half a cent, however large
-    ``count`` grows.
+    ``total`` has two decimals; the division runs in integer cents
+    (:func:`divide_half_up`), however large ``count`` grows.
     """
     total, count = _col(total), _col(count)
-    wide = "decimal(38,0)"
-    cents = (total * F.lit(100)).cast(wide)
-    n = count.cast(wide)
-    num = (F.abs(cents) * F.lit(2) + n).cast(wide)
-    den = (n * F.lit(2)).cast(wide)
-    guess = F.floor(F.try_divide(num, den)).cast(wide)
-    rest = num - guess * den
-    exact = F.when(rest < 0, guess - 1).when(rest >= den, guess + 1).otherwise(guess)
-    signed = F.when(cents < 0, -exact).otherwise(exact)
-    result = (signed.cast(wide) * F.lit(0.01).cast("decimal(3,2)")).cast(dtype)
-    return F.when(n > 0, result)
+    cents = (total * F.lit(100)).cast("decimal(38,0)")
+    return (divide_half_up(cents, count) * F.lit(0.01).cast("decimal(3,2)")).cast(dtype)
+
+
+def percent_half_up(part: Column | str, whole: Column | str, dtype: str = MONEY) -> Column:
+    """``part / whole * 100`` rounded half up to 2 decimals, exactly, for two-decimal amounts."""
+    part, whole = _col(part), _col(whole)
+    hundredths = divide_half_up((part * F.lit(1_000_000)).cast("decimal(38,0)"), (whole * F.lit(100)).cast("decimal(38,0)"))
+    return (hundredths * F.lit(0.01).cast("decimal(3,2)")).try_cast(dtype)
 
 
 def plain_money_text(c: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemart.config import FULL, Profile
-from tidemart.functions.money import MONEY_SUM, MONEY_WIDE, per_unit
+from tidemart.functions.money import MONEY_SUM, MONEY_WIDE, per_unit, percent_half_up
 from tidemart.functions.parsing import month_start
 from tidemart.operators.staging import revenue_orders
 
@@ -70,7 +70,7 @@ def revenue_7day_average(revenue_daily: DataFrame) -> DataFrame:
             F.coalesce("revenue_7d", F.lit(0)).cast(MONEY_WIDE).alias("revenue_7d"),
         )
     )
-    return out.withColumn("avg_7d", F.round(F.col("revenue_7d") / F.lit(7), 2).cast(MONEY_WIDE))
+    return out.withColumn("avg_7d", per_unit("revenue_7d", F.lit(7), MONEY_WIDE))
 
 
 def _product_month(staged_orders: DataFrame, profile: Profile) -> DataFrame:
@@ -158,7 +158,7 @@ def gross_margin_by_category(staged_orders: DataFrame, staged_products: DataFram
         F.sum("revenue").cast(MONEY_SUM).alias("revenue"), F.sum(cogs).cast(MONEY_WIDE).alias("cogs")
     )
     margin = (F.col("revenue") - F.col("cogs")).cast(MONEY_WIDE)
-    pct = F.when(F.col("revenue") != 0, F.round(margin * 100 / F.col("revenue"), 2)).cast(MONEY_WIDE)
+    pct = F.when(F.col("revenue") != 0, percent_half_up(margin, F.col("revenue"), MONEY_WIDE))
     return grouped.select("category", "subcategory", "revenue", "cogs", margin.alias("margin"), pct.alias("margin_pct"))
 
 

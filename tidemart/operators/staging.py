@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.config import FULL, Profile
-from tidemart.functions.money import MONEY
+from tidemart.functions.money import MONEY, percent_half_up
 from tidemart.functions.parsing import parse_date, parse_id
 from tidemart.operators.versions import keep_latest
 
@@ -93,7 +93,7 @@ def stage_products(raw_products: DataFrame, profile: Profile = FULL) -> DataFram
     r = _current_rows(raw_products, "product_id")
     price, cost = F.col("price"), F.col("cost")
     zero = F.lit(0).cast(MONEY)
-    pct = F.when(price > 0, F.round((price - cost) / price * 100, 2).try_cast(MONEY)).otherwise(zero)
+    pct = F.when(price > 0, percent_half_up(price - cost, price)).otherwise(zero)
     if profile.clean:
         texts = [F.trim(c).alias(c) for c in ("product_name", "category", "subcategory")]
         staged_price, staged_cost = F.coalesce(price, zero), F.coalesce(cost, zero)
