@@ -34,7 +34,7 @@ from tidemart.config import FULL, Profile
 from tidemart.functions.money import MONEY_SUM, per_unit
 from tidemart.functions.parsing import parse_date, parse_id
 from tidemart.streaming.replay import chunk_starts, run_available, write_chunk
-from tidemart.streaming.versions import version_text
+from tidemart.streaming.versions import state_buckets, version_text
 
 STATE_BUCKETS = 64
 
@@ -144,8 +144,16 @@ def figures_to_mart(figures: DataFrame) -> DataFrame:
 class LiveRevenue:
     """A streaming daily revenue mart: source folder, state checkpoint and figure versions."""
 
-    def __init__(self, spark: SparkSession, root: str, max_lateness_days: int | None = None, profile: Profile = FULL):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        max_lateness_days: int | None = None,
+        profile: Profile = FULL,
+        buckets: int = STATE_BUCKETS,
+    ):
         self.spark = spark
+        self.buckets = buckets
         self.root = root.rstrip("/")
         self.source = f"{self.root}/source"
         self.checkpoint = f"{self.root}/checkpoint"
@@ -181,7 +189,7 @@ class LiveRevenue:
     def run(self, raw_schema) -> None:
         """Process every file now in the source folder, resuming from the checkpoint."""
         rows = self.spark.readStream.schema(raw_schema).parquet(self.source)
-        inputs = stream_inputs(rows, self.profile)
+        inputs = stream_inputs(rows, self.profile, self.buckets)
         if self.max_lateness_days is not None:
             lateness = F.col("exec_day") - F.col("order_day")
             inputs = inputs.where(F.col("order_day").isNotNull() & (lateness <= self.max_lateness_days))
@@ -205,7 +213,7 @@ def stream_daily_revenue(
     The stream is stopped and restarted from its checkpoint every
     ``restart_every`` chunks, as a scheduled job would be.
     """
-    live = LiveRevenue(spark, root, max_lateness_days)
+    live = LiveRevenue(spark, root, max_lateness_days, buckets=state_buckets(raw_orders))
     starts = chunk_starts(raw_orders, period)
     for i, start in enumerate(starts):
         write_chunk(raw_orders, live.source, start, period)

@@ -18,7 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemart.functions.parsing import parse_id
 from tidemart.streaming.replay import chunk_starts, run_available, write_chunk
-from tidemart.streaming.versions import version_text
+from tidemart.streaming.versions import state_buckets, version_text
 
 STATE_BUCKETS = 64
 BUCKET_STATE = "keys array<long>, statuses array<string>, vkeys array<string>"
@@ -78,8 +78,9 @@ def _apply_bucket(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
 class OrderStateStream:
     """A change stream of raw order rows: source folder, checkpoint and transition sink."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = STATE_BUCKETS):
         self.spark = spark
+        self.buckets = buckets
         self.root = root.rstrip("/")
         self.source = f"{self.root}/source"
         self.checkpoint = f"{self.root}/checkpoint"
@@ -90,7 +91,7 @@ class OrderStateStream:
 
     def run(self, raw_schema) -> None:
         rows = self.spark.readStream.schema(raw_schema).parquet(self.source)
-        changes = change_inputs(rows).groupBy("bucket").applyInPandasWithState(
+        changes = change_inputs(rows, self.buckets).groupBy("bucket").applyInPandasWithState(
             _apply_bucket, TRANSITIONS, BUCKET_STATE, "append", GroupStateTimeout.NoTimeout
         )
         run_available(changes.writeStream.foreachBatch(self._write), self.checkpoint)
@@ -101,7 +102,7 @@ class OrderStateStream:
 
 def stream_order_changes(spark: SparkSession, raw_orders: DataFrame, root: str, period: str = "quarter", restart_every: int = 4) -> DataFrame:
     """Replay ``raw_orders`` in load order as a change stream and return every status transition."""
-    stream = OrderStateStream(spark, root)
+    stream = OrderStateStream(spark, root, state_buckets(raw_orders))
     starts = chunk_starts(raw_orders, period)
     for i, start in enumerate(starts):
         write_chunk(raw_orders, stream.source, start, period)

@@ -51,3 +51,17 @@ def version_text(execution_date: Column, loaded_at: Column, parts: list[tuple[st
 
 def with_version_text(raw_orders: DataFrame, name: str = "vkey") -> DataFrame:
     return raw_orders.withColumn(name, version_text(F.col("_execution_date"), F.col("_loaded_at")))
+
+
+def state_buckets(raw_orders: DataFrame, keys_per_bucket: int = 50_000, minimum: int = 64) -> int:
+    """Hash buckets for keyed stream state: a power of two giving about ``keys_per_bucket`` order ids each.
+
+    The count of distinct order ids is a HyperLogLog estimate (one pass). The
+    bucket count is fixed when a stream first starts, because it keys the
+    stored state, so it is sized from the history the stream replays.
+    """
+    ids = raw_orders.agg(F.approx_count_distinct("order_id").alias("n")).first().n or 0
+    buckets = minimum
+    while buckets * keys_per_bucket < ids:
+        buckets *= 2
+    return buckets
