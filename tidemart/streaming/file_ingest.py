@@ -38,7 +38,7 @@ class OrderFileStream:
         self.rejects_path = f"{self.root}/rejects"
 
     def _process(self, files: DataFrame, batch_id: int) -> None:
-        records = checkpointed(files.mapInPandas(landing._tokenise, landing.RECORD_SCHEMA))
+        records = checkpointed(files.mapInPandas(landing.tokenise_files, landing.RECORD_SCHEMA))
         verdicts = landing.validate_records(records, "orders")
         valid = verdicts.where("valid").select("path")
         rows = landing.bind_entity(records.join(valid, "path", "left_semi"), "orders")
