@@ -15,6 +15,8 @@ CASES = [
     (core.stage_payments, q.STAGE_PAYMENTS_SQL),
     (core.basic_stage_orders, q.BASIC_STAGE_ORDERS_SQL),
     (core.basic_stage_products, q.BASIC_STAGE_PRODUCTS_SQL),
+    (core.basic_stage_customers, q.BASIC_STAGE_CUSTOMERS_SQL),
+    (core.basic_stage_payments, q.BASIC_STAGE_PAYMENTS_SQL),
     (core.revenue_daily, q.REVENUE_DAILY_SQL),
     (core.top_products, q.TOP_PRODUCTS_SQL),
     (core.top_products_last_week, q.TOP_PRODUCTS_LAST_WEEK_SQL),

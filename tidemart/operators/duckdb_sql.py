@@ -174,6 +174,8 @@ STAGE_PRODUCTS_SQL = STAGED_CTES + "SELECT * FROM stg_products"
 STAGE_PAYMENTS_SQL = STAGED_CTES + "SELECT * FROM stg_payments"
 BASIC_STAGE_ORDERS_SQL = BASIC_CTES + "SELECT * FROM stg_orders"
 BASIC_STAGE_PRODUCTS_SQL = BASIC_CTES + "SELECT * FROM stg_products"
+BASIC_STAGE_CUSTOMERS_SQL = BASIC_CTES + "SELECT * FROM stg_customers"
+BASIC_STAGE_PAYMENTS_SQL = f"WITH stg_payments AS ({staged_payments_sql(False)}) SELECT * FROM stg_payments"
 
 _DAILY_BODY = f"""
 daily AS (

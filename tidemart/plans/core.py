@@ -60,6 +60,16 @@ def basic_stage_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return Run(spark, data_dir, profile=BASIC).products
 
 
+def basic_stage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers under the lighter profile: typed ids and dates, untrimmed names, lower-cased email, upper-cased country."""
+    return Run(spark, data_dir, profile=BASIC).customers
+
+
+def basic_stage_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments under the lighter profile: typed ids and dates, upper-cased method and status, no defaults."""
+    return Run(spark, data_dir, profile=BASIC).payments
+
+
 def revenue_daily(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Daily revenue mart; overwrites ``mart_revenue_daily``."""
     run = Run(spark, data_dir, as_of=as_of, label="revenue_daily")
