@@ -35,3 +35,22 @@ def run_available(stream_writer, checkpoint: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def batch_versions(spark, folder: str) -> list[int]:
+    """Batch ids of the ``batch=<id>`` folders below ``folder`` (empty when it does not exist yet).
+
+    Listing happens on the driver through the cluster's file system; it reads
+    folder names only.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch="):
+            ids.append(int(name[len("batch="):]))
+    return sorted(ids)

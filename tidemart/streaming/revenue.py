@@ -33,7 +33,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tidemart.config import FULL, Profile
 from tidemart.functions.money import MONEY_SUM, per_unit
 from tidemart.functions.parsing import parse_date, parse_id
-from tidemart.streaming.replay import chunk_starts, run_available, write_chunk
+from tidemart.streaming.replay import batch_versions, chunk_starts, run_available, write_chunk
 from tidemart.streaming.versions import state_buckets, version_text
 
 STATE_BUCKETS = 64
@@ -43,6 +43,7 @@ BUCKET_STATE = (
     "quantities array<long>, cents array<long>"
 )
 DELTA_SCHEMA = "order_day int, revenue boolean, sign int, quantity long, amount_cents long"
+FIGURES = "order_day int, orders long, quantity long, amount_cents long, amounts long, quantities long"
 _VALUES = ["order_day", "revenue", "quantity", "amount_cents"]
 
 
@@ -161,28 +162,17 @@ class LiveRevenue:
         self.max_lateness_days = max_lateness_days
         self.profile = profile
 
-    def _latest_version(self):
-        try:
-            versions = self.spark.read.parquet(self.figures).select("batch").distinct().orderBy(F.desc("batch")).first()
-        except Exception:
-            return None
-        return None if versions is None else versions.batch
+    def _version(self, batch_id: int) -> DataFrame:
+        return self.spark.read.schema(FIGURES).parquet(f"{self.figures}/batch={batch_id}")
 
     def current(self) -> DataFrame | None:
-        latest = self._latest_version()
-        if latest is None:
-            return None
-        return self.spark.read.parquet(f"{self.figures}/batch={latest}")
+        """The per-date figures after the last processed micro-batch, or None before the first."""
+        versions = batch_versions(self.spark, self.figures)
+        return self._version(versions[-1]) if versions else None
 
     def _fold(self, deltas: DataFrame, batch_id: int) -> None:
-        previous = None
-        try:
-            older = self.spark.read.parquet(self.figures).where(F.col("batch") < batch_id)
-            last = older.agg(F.max("batch")).first()[0]
-            if last is not None:
-                previous = older.where(F.col("batch") == last).drop("batch")
-        except Exception:
-            previous = None
+        earlier = [v for v in batch_versions(self.spark, self.figures) if v < batch_id]
+        previous = self._version(earlier[-1]) if earlier else None
         folded = fold_deltas(deltas, previous)
         folded.coalesce(1).write.mode("overwrite").parquet(f"{self.figures}/batch={batch_id}")
 
