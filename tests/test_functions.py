@@ -131,3 +131,16 @@ def test_percent_half_up_matches_decimal_arithmetic(spark):
             continue
         exact = (abs(r.p) * 100 / abs(r.w)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
         assert r.q == (-exact if (r.p < 0) != (r.w < 0) and r.p != 0 else exact), (r.p, r.w)
+
+
+def test_csv_records_handle_quotes_line_breaks_and_marks():
+    from tidemart.sources.landing import iter_records
+
+    # Made-up file content with a byte-order mark, CRLF ends, quoted commas, doubled quotes and a line break.
+    text = '﻿order_id,shipping_address\r\n1,"12 Main St, Town"\r\n2,"say ""hi""\nsecond line"\r\n\r\n3,\r\n'
+    assert list(iter_records(text)) == [
+        ["order_id", "shipping_address"],
+        ["1", "12 Main St, Town"],
+        ["2", 'say "hi"\nsecond line'],
+        ["3", ""],
+    ]
