@@ -137,7 +137,7 @@ def test_csv_records_handle_quotes_line_breaks_and_marks():
     from tidemart.sources.landing import iter_records
 
     # Made-up file content with a byte-order mark, CRLF ends, quoted commas, doubled quotes and a line break.
-    text = '﻿order_id,shipping_address\r\n1,"12 Main St, Town"\r\n2,"say ""hi""\nsecond line"\r\n\r\n3,\r\n'
+    text = '\ufeff' + 'order_id,shipping_address\r\n1,"12 Main St, Town"\r\n2,"say ""hi""\nsecond line"\r\n\r\n3,\r\n'
     assert list(iter_records(text)) == [
         ["order_id", "shipping_address"],
         ["1", "12 Main St, Town"],
