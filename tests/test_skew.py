@@ -69,3 +69,21 @@ def test_order_gaps_for_the_hot_customer(spark, skewed):
     diffs = [(b - a).days for a, b in zip(days, days[1:])]
     assert gaps.orders == len(days) and gaps.max_gap_days == max(diffs)
     assert abs(gaps.mean_gap_days - sum(diffs) / len(diffs)) < 1e-9
+
+
+def test_contact_groups_follow_long_chains(spark):
+    from tidemart.operators.identity import connected_accounts
+
+    # Made-up accounts: 1..300 form one chain (odd accounts share a phone with the next account, even
+    # accounts an email), 301..310 stand alone, and 400..599 all share one email.
+    rows = [
+        (i, f"link{i if i % 2 == 0 else i - 1}@example.com", f"+1 555 {i if i % 2 == 1 else i - 1:04d}")
+        for i in range(1, 301)
+    ]
+    rows += [(i, f"solo{i}@example.com", None) for i in range(301, 311)]
+    rows += [(i, "shared@example.com", None) for i in range(400, 600)]
+    accounts = spark.createDataFrame(rows, "customer_id long, email string, phone string")
+    got = {r.customer_id: (r.group_id, r.group_size) for r in connected_accounts(accounts).collect()}
+    assert {got[c] for c in range(1, 301)} == {(1, 300)}
+    assert {got[c] for c in range(301, 311)} == {(c, 1) for c in range(301, 311)}
+    assert {got[c] for c in range(400, 600)} == {(400, 200)}

@@ -3,9 +3,11 @@
 Accounts and contact values (normalised emails and phones) form a bipartite
 graph; persons are its connected components. Labels propagate to the fixed
 point: each value takes the least label of its accounts, each account the
-least label of its values. Every round is a pair of aggregations and joins
-whose state is checkpointed to the shared folder, so the lineage stays one
-round long and a lost executor recomputes at most one round.
+least label of its values and then the label of the account its label names
+(pointer jumping, so long chains settle in logarithmically many rounds).
+Every round is a few aggregations and joins whose state is checkpointed to
+the shared folder, so the lineage stays one round long and a lost executor
+recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -41,11 +43,16 @@ def connected_accounts(staged_customers: DataFrame, max_rounds: int = 100) -> Da
     for _ in range(max_rounds):
         node_label = links.join(labels, "customer_id").groupBy("node").agg(F.min("label").alias("node_label"))
         offered = links.join(node_label, "node").groupBy("customer_id").agg(F.min("node_label").alias("offered"))
+        proposed = labels.join(offered, "customer_id", "left").select(
+            "customer_id", F.col("label").alias("old"), F.least("label", F.coalesce("offered", "label")).alias("proposed")
+        )
+        # Pointer jumping: also take the label of the account one's label names, halving chain lengths.
+        via = proposed.select(F.col("customer_id").alias("proposed"), F.col("proposed").alias("via"))
         updated = checkpointed(
-            labels.join(offered, "customer_id", "left").select(
+            proposed.join(via, "proposed", "left").select(
                 "customer_id",
-                F.least("label", F.coalesce("offered", "label")).alias("label"),
-                (F.coalesce(F.col("offered"), F.col("label")) < F.col("label")).alias("moved"),
+                F.least("proposed", F.coalesce("via", "proposed")).alias("label"),
+                (F.least("proposed", F.coalesce("via", "proposed")) < F.col("old")).alias("moved"),
             )
         )
         moved = updated.where("moved").limit(1).count()
