@@ -193,3 +193,19 @@ def test_parse_landed_orders_matches_brute_force(spark, request, folder):
     got = Counter(tuple(r) for r in runs.parse_landed_orders(spark, data_dir).collect())
     expected = Counter(_brute_orders(Run(spark, data_dir).raw.landed_files.collect()))
     assert got == expected and sum(got.values()) > 0
+
+
+def test_incremental_restage_equals_full_restage(spark, sf0001):
+    import datetime as dt
+
+    from tidemart.operators.staging import stage_orders
+
+    got = runs.incremental_stage_orders(spark, sf0001).drop("_loaded_at")
+    raw = Run(spark, sf0001).raw.orders
+    new = runs.parse_landed_orders(spark, sf0001)
+    dates = new.select("_execution_date").distinct()
+    stamped = new.withColumn("_loaded_at", F.lit(dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)).cast("timestamp"))
+    after = raw.join(dates, "_execution_date", "left_anti").select(*raw.columns).unionByName(stamped.select(*raw.columns))
+    expected = stage_orders(after).drop("_loaded_at")
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

@@ -147,3 +147,25 @@ def stage_payments(raw_payments: DataFrame, profile: Profile = FULL) -> DataFram
 def revenue_orders(staged_orders: DataFrame, profile: Profile = FULL) -> DataFrame:
     """Staged orders whose status earns revenue under ``profile``."""
     return staged_orders.where(F.col("order_status").isin(*profile.revenue_statuses))
+
+
+def restage_orders(
+    staged_before: DataFrame, raw_after: DataFrame, touched_keys: DataFrame, profile: Profile = FULL
+) -> DataFrame:
+    """``stg_orders`` after a load, restaging only the order ids the load touched.
+
+    ``touched_keys`` holds the parsed order ids of every raw row the load
+    removed (the old rows of the reloaded dates) or added. Only those ids are
+    deduplicated again, from all their remaining raw rows; every other staged
+    row is kept as it was. An id whose rows all went away drops out. The
+    result equals restaging all raw history, while the sort-heavy
+    deduplication runs over the touched ids only.
+    """
+    keys = touched_keys.select(F.col("order_id").alias("_touched")).where(F.col("_touched").isNotNull()).distinct()
+    affected_rows = (
+        raw_after.where(F.col("order_id").isNotNull())
+        .join(keys, parse_id("order_id") == F.col("_touched"), "left_semi")
+    )
+    restaged = stage_orders(affected_rows, profile)
+    kept = staged_before.join(keys, staged_before["order_id"] == keys["_touched"], "left_anti")
+    return kept.unionByName(restaged)

@@ -18,6 +18,7 @@ from tidemart.config import BASIC, RunClock
 from tidemart.operators import ingest, quality, reports
 from tidemart.operators.staging import stage_orders
 from tidemart.plans.context import Run
+from tidemart.session import checkpointed
 from tidemart.sources import exports, landing
 from tidemart.sources.layers import Lake
 from tidemart.sources.tables import RawTables
@@ -265,3 +266,26 @@ def landed_file_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.groupBy("entity", file_date.alias("execution_date"), "reason").agg(
         F.count(F.lit(1)).alias("files"), F.sum("records").cast("bigint").alias("records")
     )
+
+
+def incremental_stage_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged orders after loading the landed order files, restaging only the order ids the load touched."""
+    from tidemart.functions.parsing import parse_id
+    from tidemart.operators.staging import restage_orders
+
+    run = Run(spark, data_dir, label="incremental_stage_orders")
+    ingest.seed_raw_layer(run.lake, {"raw_orders": run.raw.orders})
+    before = run.lake.replace(stage_orders(ingest.read_raw(run.lake, "raw_orders")), "staging", "stg_orders")
+    area = ingest.Landing(spark, run.lake, run.raw.landed_files.where(F.col("entity") == "orders"))
+    paths = area.loadable("orders")
+    if not paths:
+        return before
+    new_rows = checkpointed(area.rows("orders", paths))
+    reloaded = new_rows.select("_execution_date").distinct()
+    old_rows = ingest.read_raw(run.lake, "raw_orders").join(reloaded, "_execution_date", "left_semi")
+    touched = checkpointed(
+        old_rows.select(parse_id("order_id").alias("order_id")).unionByName(new_rows.select(parse_id("order_id").alias("order_id")))
+    )
+    ingest.load_entity(area, "orders", run.clock.now)
+    after = ingest.read_raw(run.lake, "raw_orders")
+    return run.lake.replace(restage_orders(before, after, touched), "staging", "stg_orders_incremental")
