@@ -209,3 +209,13 @@ def test_incremental_restage_equals_full_restage(spark, sf0001):
     expected = stage_orders(after).drop("_loaded_at")
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_incremental_revenue_equals_full_rebuild(spark, sf0001):
+    from tidemart.config import RunClock
+    from tidemart.operators.marts import build_revenue_daily
+
+    got = runs.incremental_revenue_daily(spark, sf0001).drop("_updated_at")
+    expected = build_revenue_daily(runs.incremental_stage_orders(spark, sf0001), RunClock.of()).drop("_updated_at")
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

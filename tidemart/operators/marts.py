@@ -136,3 +136,25 @@ def build_customer_ltv(
         F.datediff("last_order_date", "first_order_date").cast("int").alias("customer_tenure_days"),
     )
     return _stamp(mart, clock)
+
+
+def refresh_revenue_daily(
+    mart_before: DataFrame,
+    staged_after: DataFrame,
+    touched_dates: DataFrame,
+    clock: RunClock,
+    profile: Profile = FULL,
+) -> DataFrame:
+    """The daily revenue mart after a load, recomputing only the order dates the load touched.
+
+    ``touched_dates`` holds the order dates (null included) of every staged
+    order the load changed, before and after the change. Those dates are
+    aggregated again from the staged orders; every other day's row is kept.
+    A touched date that no longer has revenue-earning orders drops out.
+    """
+    dates = touched_dates.select("order_date").distinct()
+    touched = F.col("order_date").eqNullSafe(F.col("_d"))
+    keys = dates.select(F.col("order_date").alias("_d"))
+    kept = mart_before.join(keys, touched, "left_anti")
+    affected = staged_after.join(keys, touched, "left_semi")
+    return kept.unionByName(build_revenue_daily(affected, clock, profile))

@@ -289,3 +289,21 @@ def incremental_stage_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest.load_entity(area, "orders", run.clock.now)
     after = ingest.read_raw(run.lake, "raw_orders")
     return run.lake.replace(restage_orders(before, after, touched), "staging", "stg_orders_incremental")
+
+
+def incremental_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily revenue mart after loading the landed order files, recomputing only the order dates touched."""
+    from tidemart.operators.marts import build_revenue_daily, refresh_revenue_daily
+
+    run = Run(spark, data_dir, label="incremental_revenue_daily")
+    before = run.lake.replace(stage_orders(run.raw.orders), "staging", "stg_orders_before")
+    mart_before = run.lake.replace(build_revenue_daily(before, run.clock), "mart", "mart_revenue_daily_before")
+    after = incremental_stage_orders(spark, data_dir)
+    changed = after.join(before, [c for c in after.columns if c != "_loaded_at"], "left_anti").select("order_id")
+    gone = before.join(after, "order_id", "left_anti").select("order_id")
+    ids = changed.unionByName(gone).distinct()
+    touched = (
+        before.join(ids, "order_id", "left_semi").select("order_date")
+        .unionByName(after.join(ids, "order_id", "left_semi").select("order_date"))
+    )
+    return run.lake.replace(refresh_revenue_daily(mart_before, after, touched, run.clock), "mart", "mart_revenue_daily")
