@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -44,44 +45,54 @@ def vocabulary_file(folder: str | None = None) -> str:
         return f.read()
 
 
+# Words of Latin letters and ASCII signs, and their parts after lower-casing: how the vocabulary's
+# tokenizer splits a text. The capital dotted I is left out, since its small form has two characters.
+LATIN = re.compile("[!-~\u00c0-\u012f\u0131-\u024f]+")
+PART = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_]+|\d|(?:\W|_)+")
+
+
+def _byte_letters() -> dict[int, int]:
+    """The letters by which the vocabulary names bytes: printable ones name themselves, others follow from 256."""
+    printable = {*range(ord("!"), ord("~") + 1), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    return {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in printable)}
+
+
 class WordEncoder:
     """Token ids of texts as bytes, with each word between blanks encoded once.
 
     The vocabulary drops white space and never joins what it separates, so the
-    ids of a text are those of its blank-separated parts in a row. New words are
-    encoded many at a time, with a digit between them that none of them holds.
+    ids of a text are those of its blank-separated words in a row. Latin words
+    are split here and looked up by part; others take the tokenizer's full way.
     """
 
-    MARK = "0"
+    letters = _byte_letters()
 
     def __init__(self, vocabulary: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.merge = self.tokenizer.model.tokenize
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+    def _part(self, part: str) -> bytes:
+        if part not in self.parts:
+            spelled = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
+            self.parts[part] = np.array([t.id for t in self.merge(spelled)], ID_TYPE).tobytes()
+        return self.parts[part]
 
-    def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if self.MARK not in w]
-        for at in range(0, len(plain), 4096):
-            part = plain[at : at + 4096]
-            ids = self._ids(f" {self.MARK} ".join([*part, ""]))
-            ends = np.flatnonzero(ids == self._ids(self.MARK)[0]).tolist()
-            raw, width = ids.tobytes(), ids.itemsize
-            self.known.update(zip(part, [raw[a * width : b * width] for a, b in zip([0, *[e + 1 for e in ends]], ends)], strict=True))
-        self.known.update((w, self._ids(w).tobytes()) for w in words if self.MARK in w)
+    def _word(self, word: str) -> bytes:
+        if LATIN.fullmatch(word):
+            return b"".join(map(self._part, PART.findall(word.lower())))
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, ID_TYPE).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        words = set().union(*split)
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        self._learn(list(words.difference(self.known)))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        if len(self.words) > CACHED_WORDS:
+            self.words, self.parts = {}, {}
+        self.words.update((w, self._word(w)) for w in set().union(*split).difference(self.words))
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
 def _in_batches(texts: pd.Series, chars: int = 1 << 20) -> Iterator[slice]:
