@@ -219,3 +219,53 @@ def test_incremental_revenue_equals_full_rebuild(spark, sf0001):
     expected = build_revenue_daily(runs.incremental_stage_orders(spark, sf0001), RunClock.of()).drop("_updated_at")
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def _orders_csv(*records: str) -> str:
+    return "\n".join([",".join(f.name for f in ENTITY_COLUMNS["orders"]), *records]) + "\n"
+
+
+# Made-up deliveries with odd names and bodies.
+ODD_DELIVERIES = {
+    "orders_2026-01-01_a b.csv": (_orders_csv("1,2,3,4,5.00,20.00,2026-01-01,PAID,here"), None, 1),
+    "orders_2026-01-01_c%20d+e.csv": (_orders_csv("2,2,3,4,5.00,20.00,2026-01-01,PAID,here"), None, 1),
+    "orders_2026-01-02_long.csv": (_orders_csv("3,2,3,4,5.00,20.00,2026-01-02,PAID," + "x" * 200_000), None, 1),
+    "orders_2026-01-02_short.csv": (_orders_csv("1,2"), "field_count", 1),
+    "orders_2026-01-02_large.csv": (_orders_csv("1,2,3,99999999999999999999,5.00,20.00,2026-01-01,PAID,here"), "bad_value", 1),
+    "orders_2026-01-03_empty.csv": ("", "missing_column", 0),
+}
+
+
+def _odd_landed_files(spark, names=tuple(ODD_DELIVERIES)):
+    at = dt.datetime(2026, 1, 4, tzinfo=dt.timezone.utc)
+    rows = [(n, "orders", at + dt.timedelta(minutes=i), ODD_DELIVERIES[n][0]) for i, n in enumerate(names)]
+    return spark.createDataFrame(rows, "file_name string, entity string, arrived_at timestamp, body string")
+
+
+def test_odd_names_and_records_get_a_verdict_and_load(spark, tmp_path):
+    from tidemart.operators.ingest import Landing
+    from tidemart.sources.layers import Lake
+
+    area = Landing(spark, Lake(spark, str(tmp_path)), _odd_landed_files(spark))
+    got = {r.file_name: (r.reason, r.records) for r in area.verdicts.collect()}
+    assert got == {name: (reason, n) for name, (_, reason, n) in ODD_DELIVERIES.items()}
+    loaded = {r._source_file: len(r.shipping_address) for r in area.rows("orders").collect()}
+    assert loaded == {"orders_2026-01-01_a b.csv": 4, "orders_2026-01-01_c%20d+e.csv": 4, "orders_2026-01-02_long.csv": 200_000}
+
+
+def test_no_deliveries_load_nothing(spark, tmp_path):
+    from tidemart.operators.ingest import Landing
+    from tidemart.sources.layers import Lake
+
+    area = Landing(spark, Lake(spark, str(tmp_path)), _odd_landed_files(spark).limit(0))
+    assert area.verdicts.count() == 0 and area.rows("orders").count() == 0
+
+
+def test_stream_lists_odd_files(spark, tmp_path):
+    from tidemart.streaming.file_ingest import OrderFileStream
+
+    stream = OrderFileStream(spark, str(tmp_path))
+    stream.land(_odd_landed_files(spark))
+    stream.run()
+    assert {r._source_file for r in stream.rows().collect()} == {n for n, v in ODD_DELIVERIES.items() if v[1] is None}
+    assert sorted(r.reason for r in stream.rejects().collect()) == ["bad_value", "field_count", "missing_column"]

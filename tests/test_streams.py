@@ -28,8 +28,8 @@ def test_incremental_ingest_appends_every_valid_delivery_once(spark, sf0001):
     got = streams.incremental_file_ingest(spark, sf0001)
     run = Run(spark, sf0001, label="expected_deliveries")
     area = ingest.Landing(spark, run.lake, run.raw.landed_files.where(F.col("entity") == "orders"))
-    paths = [r.path for r in area.verdicts.where("valid").select("path").collect()]
-    expected = landing.bind_entity(landing.read_records(spark, paths), "orders")
+    valid = area.verdicts.where("valid").select("path")
+    expected = landing.bind_entity(area.records.join(valid, "path", "left_semi"), "orders")
     assert got.count() == expected.count() > 0
     assert got.exceptAll(expected).count() == 0
     assert expected.exceptAll(got).count() == 0

@@ -44,10 +44,7 @@ def parse_landed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed order rows of the valid latest delivery of every landed order file."""
     run = Run(spark, data_dir, label="parse_landed_orders")
     area = ingest.Landing(spark, run.lake, run.raw.landed_files.where(F.col("entity") == "orders"))
-    paths = area.loadable("orders")
-    if not paths:
-        return landing.bind_entity(spark.createDataFrame([], landing.RECORD_SCHEMA), "orders")
-    return area.rows("orders", paths)
+    return area.rows("orders")
 
 
 def daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +81,7 @@ def merge_staged_orders(spark: SparkSession, lake: Lake, table: str, updates: Da
     kept = existing.join(updates.select("order_id"), "order_id", "left_anti").join(touched, "_execution_date", "left_semi")
     merged = lake.replace(kept.select(*columns).unionByName(updates), "scratch", f"{table}_merge_{uuid.uuid4().hex[:8]}")
     filled = {r._execution_date for r in merged.select("_execution_date").distinct().collect()}
-    lake.overwrite_partitions(merged.repartition("_execution_date"), "staging", table)
+    lake.overwrite_partitions(merged.hint("rebalance", "_execution_date"), "staging", table)
     emptied = sorted(touched_dates - filled, key=lambda d: (d is None, d))
     if emptied:
         name = f"tidemart_staged_{uuid.uuid4().hex[:8]}"
@@ -106,17 +103,12 @@ def upsert_orders_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge orders staged from the valid landed order files into staged orders, date partition by date."""
     run = Run(spark, data_dir, label="upsert_orders_by_date")
     columns = [c for c in run.orders.columns if c != "_loaded_at"]
-    run.lake.create_partitioned(run.orders.select(*columns).repartition("_execution_date"), "staging", "stg_orders")
+    run.lake.create_partitioned(run.orders.select(*columns).hint("rebalance", "_execution_date"), "staging", "stg_orders")
     area = ingest.Landing(spark, run.lake, run.raw.landed_files.where(F.col("entity") == "orders"))
-    paths = area.loadable("orders")
-    if paths:
-        arrivals = landing.latest_delivery(area.verdicts.where("entity = 'orders'")).select(
-            F.col("file_name").alias("_source_file"), F.col("arrived_at").alias("_loaded_at")
-        )
-        raw_rows = area.rows("orders", paths).join(arrivals, "_source_file")
-        updates = stage_orders(raw_rows.select(*ingest.raw_columns("raw_orders"))).select(*columns)
-        return merge_staged_orders(spark, run.lake, "stg_orders", updates)
-    return run.lake.read("staging", "stg_orders").select(*columns)
+    arrivals = area.loadable("orders").select(F.col("file_name").alias("_source_file"), F.col("arrived_at").alias("_loaded_at"))
+    raw_rows = area.rows("orders").join(arrivals, "_source_file")
+    updates = stage_orders(raw_rows.select(*ingest.raw_columns("raw_orders"))).select(*columns)
+    return merge_staged_orders(spark, run.lake, "stg_orders", updates)
 
 
 def transform_run(spark: SparkSession, data_dir: str, as_of=None, raw: RawTables | None = None, lake_root: str | None = None, raise_on_failure: bool = False) -> DataFrame:
@@ -277,10 +269,9 @@ def incremental_stage_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest.seed_raw_layer(run.lake, {"raw_orders": run.raw.orders})
     before = run.lake.replace(stage_orders(ingest.read_raw(run.lake, "raw_orders")), "staging", "stg_orders")
     area = ingest.Landing(spark, run.lake, run.raw.landed_files.where(F.col("entity") == "orders"))
-    paths = area.loadable("orders")
-    if not paths:
+    new_rows = checkpointed(area.rows("orders"))
+    if new_rows.isEmpty():
         return before
-    new_rows = checkpointed(area.rows("orders", paths))
     reloaded = new_rows.select("_execution_date").distinct()
     old_rows = ingest.read_raw(run.lake, "raw_orders").join(reloaded, "_execution_date", "left_semi")
     touched = checkpointed(

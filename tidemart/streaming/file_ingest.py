@@ -38,7 +38,8 @@ class OrderFileStream:
         self.rejects_path = f"{self.root}/rejects"
 
     def _process(self, files: DataFrame, batch_id: int) -> None:
-        records = checkpointed(files.mapInPandas(landing.tokenise_files, landing.RECORD_SCHEMA))
+        manifest = self.spark.read.parquet(f"{self.root}/manifest")
+        records = checkpointed(landing.with_delivery(files.mapInPandas(landing.tokenise_files, landing.RECORD_SCHEMA), manifest))
         verdicts = landing.validate_records(records, "orders")
         valid = verdicts.where("valid").select("path")
         rows = landing.bind_entity(records.join(valid, "path", "left_semi"), "orders")
@@ -63,20 +64,27 @@ class OrderFileStream:
         return self.spark.read.schema(ROWS + ", batch long").parquet(self.rows_path).drop("batch")
 
     def rejects(self) -> DataFrame:
-        return self.spark.read.schema(REJECTS + ", batch long").parquet(self.rejects_path).drop("batch")
+        """Verdicts of the invalid files; a file without any record never reaches the stream and has no header."""
+        listed = self.spark.read.schema(REJECTS + ", batch long").parquet(self.rejects_path).drop("batch")
+        empty = self.spark.read.parquet(f"{self.root}/manifest").where("bytes = 0")
+        return listed.where("records > 0 or reason <> 'missing_column'").union(
+            empty.select(landing.normalised_path("path"), F.lit(False), F.lit("missing_column"), F.lit(0).cast("bigint"))
+        ).union(listed.where("records = 0 and reason = 'missing_column'"))
 
 
-def ingest_files_incrementally(spark: SparkSession, landed_files: DataFrame, root: str, arrivals_per_run: int = 10) -> DataFrame:
-    """Land order deliveries in arrival order and ingest them with restarts between arrivals.
+def ingest_files_incrementally(spark: SparkSession, landed_files: DataFrame, root: str, runs: int = 4) -> DataFrame:
+    """Land order deliveries in arrival order and ingest them in ``runs`` starts of the stream.
 
-    After every ``arrivals_per_run`` deliveries the stream is started, drains
-    what is there and stops, as a scheduled incremental job would.
+    Each run gets about the same number of deliveries, drains what is there and
+    stops, as a scheduled incremental job would.
     """
     stream = OrderFileStream(spark, root)
     orders = landed_files.where(F.col("entity") == "orders").dropDuplicates(["file_name", "arrived_at"])
-    arrivals = [r.arrived_at for r in orders.select("arrived_at").distinct().orderBy("arrived_at").collect()]
-    for i in range(0, len(arrivals), arrivals_per_run):
-        window = arrivals[i : i + arrivals_per_run]
-        stream.land(orders.where(F.col("arrived_at").between(window[0], window[-1])))
+    micros = F.unix_micros("arrived_at")
+    bounds = orders.agg(F.percentile_approx(micros, [i / runs for i in range(1, runs)], 1000)).first()[0] or []
+    edges = [None, *sorted(set(bounds)), None]
+    for after, until in zip(edges, edges[1:]):
+        window = F.lit(True) if after is None else micros > after
+        stream.land(orders.where(window if until is None else window & (micros <= until)))
         stream.run()
     return stream.rows()
