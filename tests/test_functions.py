@@ -144,3 +144,11 @@ def test_csv_records_handle_quotes_line_breaks_and_marks():
         ["2", 'say "hi"\nsecond line'],
         ["3", ""],
     ]
+
+
+def test_date_followed_by_a_line_end_is_no_date(spark):
+    from tidemart.functions.parsing import parse_date
+
+    texts = ["2026-01-05", "2026-01-05\n", "2026-01-05\r", "2026-01-05 10:00\n"]
+    got = [r.d is not None for r in spark.createDataFrame([(t,) for t in texts], "t string").select(parse_date("t").alias("d")).collect()]
+    assert got == [True, False, False, True]

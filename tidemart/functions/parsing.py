@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 # Leading integer of an id text: spaces, optional sign, digits.
 ID_PREFIX = r"^ *([+-]?[0-9]+)"
 # Leading calendar date of a date text, alone or followed by a space or T.
-DATE_PREFIX = r"(?s)^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})(?:[ T].*)?$"
+DATE_PREFIX = r"(?s)\A([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})(?:[ T].*)?\z"
 
 
 def _col(c: Column | str) -> Column:
