@@ -192,5 +192,5 @@ def late_arriving_orders(raw_orders: DataFrame, staged_orders: DataFrame) -> Dat
     return with_totals(per_lateness, total).select(
         F.col("lateness_days").cast("int"),
         "orders",
-        (F.col("revenue").cast("double") / F.col("all_revenue").cast("double")).alias("revenue_share"),
+        F.try_divide(F.col("revenue").cast("double"), F.col("all_revenue").cast("double")).alias("revenue_share"),
     )

@@ -77,7 +77,7 @@ def ltv_deciles(customer_ltv: DataFrame) -> DataFrame:
     """
     valued = customer_ltv.where(F.col("lifetime_value").isNotNull()).select("customer_id", "lifetime_value")
     numbered = with_row_number(valued, [F.col("lifetime_value").desc(), F.col("customer_id").asc_nulls_last()], "i")
-    n = valued.agg(F.count(F.lit(1)).alias("n"))
+    n = numbered.agg(F.count(F.lit(1)).alias("n"))
     banded = with_totals(numbered, n).withColumn("decile", F.ceil(F.col("i") * 10 / F.col("n")).cast("int"))
     bands = banded.groupBy("decile").agg(
         F.count(F.lit(1)).alias("customers"),
@@ -86,7 +86,7 @@ def ltv_deciles(customer_ltv: DataFrame) -> DataFrame:
         F.sum("lifetime_value").cast(MONEY_WIDE).alias("total_ltv"),
     )
     grand = F.sum("total_ltv").over(Window.partitionBy())
-    return bands.withColumn("share", F.col("total_ltv").cast("double") / grand.cast("double"))
+    return bands.withColumn("share", F.try_divide(F.col("total_ltv").cast("double"), grand.cast("double")))
 
 
 def customer_order_gaps(staged_orders: DataFrame, profile: Profile = FULL) -> DataFrame:
@@ -154,5 +154,5 @@ def hot_customer_share(staged_orders: DataFrame, k: int = 20, profile: Profile =
         "orders",
         (F.col("orders") / F.col("all_orders")).alias("order_share"),
         "revenue",
-        (F.col("revenue").cast("double") / F.col("all_revenue").cast("double")).alias("revenue_share"),
+        F.try_divide(F.col("revenue").cast("double"), F.col("all_revenue").cast("double")).alias("revenue_share"),
     )

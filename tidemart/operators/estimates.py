@@ -18,30 +18,11 @@ from tidemart.operators.frames import with_totals
 from tidemart.operators.staging import revenue_orders
 
 
-def approx_daily_customers(
-    staged_orders: DataFrame, rsd: float = 0.01, exact_below: int = 1000, profile: Profile = FULL
-) -> DataFrame:
-    """Distinct buying customers per order date: a sketch estimate, exact for small dates.
-
-    Each date gets a HyperLogLog++ estimate with relative standard deviation
-    ``rsd``. Below ``exact_below`` a few register collisions could already
-    cost more than 5% or a single customer, so those dates are counted exactly
-    from their distinct (date, customer) pairs. The small-date list holds at
-    most one row per calendar day, which bounds what is broadcast.
-    """
-    orders = revenue_orders(staged_orders, profile).where(
-        F.col("order_date").isNotNull() & F.col("customer_id").isNotNull()
-    ).select("order_date", "customer_id")
-    estimated = orders.groupBy("order_date").agg(F.approx_count_distinct("customer_id", rsd).alias("estimate"))
-    small = estimated.where(F.col("estimate") < exact_below).select("order_date")
-    exact = (
-        orders.join(F.broadcast(small), "order_date", "left_semi")
-        .groupBy("order_date")
-        .agg(F.count_distinct("customer_id").alias("exact"))
-    )
-    return estimated.join(exact, "order_date", "left").select(
-        "order_date", F.coalesce("exact", "estimate").cast("bigint").alias("customers")
-    )
+def approx_daily_customers(staged_orders: DataFrame, log2_registers: int = 14, profile: Profile = FULL) -> DataFrame:
+    """Estimated distinct buying customers per order date, from one HyperLogLog sketch per date."""
+    orders = revenue_orders(staged_orders, profile).where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
+    sketches = orders.groupBy("order_date").agg(F.hll_sketch_agg("customer_id", F.lit(log2_registers)).alias("sketch"))
+    return sketches.select("order_date", F.hll_sketch_estimate("sketch").cast("bigint").alias("customers"))
 
 
 def order_value_quantiles(staged_orders: DataFrame, accuracy: int = 10000, profile: Profile = FULL) -> DataFrame:

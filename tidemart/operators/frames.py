@@ -60,7 +60,8 @@ def with_group_rank(df: DataFrame, key: str, order: Sequence[Column], name: str
     may use the global number ``_i``) come from one partially-aggregated groupBy.
     """
     numbered = with_row_number(df, [F.col(key).asc_nulls_last(), *order], "_i")
-    firsts = numbered.groupBy(key).agg(F.min("_i").alias("_first"), F.count(F.lit(1)).alias("_group_rows"), *extra)
+    # Written before it is joined, so Spark can split a key that holds very many rows.
+    firsts = checkpointed(numbered.groupBy(key).agg(F.min("_i").alias("_first"), F.count(F.lit(1)).alias("_group_rows"), *extra))
     return numbered.join(firsts, key).withColumn(name, F.col("_i") - F.col("_first") + 1).drop("_first", "_i")
 
 

@@ -36,15 +36,19 @@ def contact_links(staged_customers: DataFrame) -> DataFrame:
     return email.unionByName(phone).distinct()
 
 
-def connected_accounts(staged_customers: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_accounts(staged_customers: DataFrame) -> DataFrame:
     """``customer_id, group_id, group_size``: group_id is the least account id of its person."""
     links = checkpointed(contact_links(staged_customers))
     labels = checkpointed(staged_customers.select("customer_id", F.col("customer_id").alias("label")).distinct())
-    for _ in range(max_rounds):
-        node_label = links.join(labels, "customer_id").groupBy("node").agg(F.min("label").alias("node_label"))
+    moved = True
+    while moved:
+        # Written before it is joined, so Spark can split a contact that very many accounts share.
+        node_label = checkpointed(links.join(labels, "customer_id").groupBy("node").agg(F.min("label").alias("node_label")))
         offered = links.join(node_label, "node").groupBy("customer_id").agg(F.min("node_label").alias("offered"))
-        proposed = labels.join(offered, "customer_id", "left").select(
-            "customer_id", F.col("label").alias("old"), F.least("label", F.coalesce("offered", "label")).alias("proposed")
+        proposed = checkpointed(
+            labels.join(offered, "customer_id", "left").select(
+                "customer_id", F.col("label").alias("old"), F.least("label", F.coalesce("offered", "label")).alias("proposed")
+            )
         )
         # Pointer jumping: also take the label of the account one's label names, halving chain lengths.
         via = proposed.select(F.col("customer_id").alias("proposed"), F.col("proposed").alias("via"))
@@ -55,13 +59,9 @@ def connected_accounts(staged_customers: DataFrame, max_rounds: int = 100) -> Da
                 (F.least("proposed", F.coalesce("via", "proposed")) < F.col("old")).alias("moved"),
             )
         )
-        moved = updated.where("moved").limit(1).count()
+        moved = not updated.where("moved").isEmpty()
         labels = updated.drop("moved")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"contact groups did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
+    sizes = checkpointed(labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size")))
     return labels.join(sizes, "label").select(
         "customer_id", F.col("label").alias("group_id"), F.col("group_size").cast("bigint")
     )

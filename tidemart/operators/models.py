@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.functions.money import MONEY_SUM
+from tidemart.session import checkpointed
 
 PAYMENT_NUMERIC = [
     "amount",
@@ -26,28 +27,34 @@ PAYMENT_NUMERIC = [
     "days_after_order",
     "order_quantity",
     "order_total",
-    "attempts_for_order",
+    "earlier_attempts",
     "known_order",
 ]
-PAYMENT_CATEGORIES = ["payment_method", "order_status", "weekday"]
+PAYMENT_CATEGORIES = ["payment_method", "weekday"]
 
 
 def payment_features(staged_payments: DataFrame, staged_orders: DataFrame) -> DataFrame:
     """One row per payment attempt with its label (``failed``; null while pending) and features.
 
-    Attempts per order are counted by an aggregation joined back on the
-    order id, not by a window, so an order id shared by many payments (such
-    as unparseable ids that all read as 0) is never gathered in one task.
+    Only what is known when the payment is made counts: of an order's other
+    attempts, those of earlier days. They are counted per order and day first,
+    so an order id shared by many payments (such as unparseable ids that all
+    read as 0) is a few rows in the window and in the join.
     """
-    attempts = staged_payments.groupBy("order_id").agg(F.count(F.lit(1)).alias("attempts_for_order"))
+    daily = staged_payments.groupBy("order_id", "payment_date").agg(F.count(F.lit(1)).alias("n"))
+    earlier = "coalesce(sum(n) over (partition by order_id order by payment_date rows between unbounded preceding and 1 preceding), 0)"
+    attempts = daily.select("order_id", "payment_date", F.expr(earlier).alias("earlier_attempts"))
     orders = staged_orders.select(
         "order_id",
         F.col("total_amount").alias("order_total"),
         F.col("quantity").alias("order_quantity"),
         "order_date",
-        F.col("order_status"),
+        F.lit(1.0).alias("known_order"),
     )
-    joined = staged_payments.join(orders, "order_id", "left").join(attempts, "order_id", "left")
+    # One row per order and day, written before the payments join it, so Spark can split a hot order id.
+    context = checkpointed(attempts.join(orders, "order_id", "left").withColumnsRenamed({"order_id": "_order", "payment_date": "_day"}))
+    same = F.col("order_id").eqNullSafe(F.col("_order")) & F.col("payment_date").eqNullSafe(F.col("_day"))
+    joined = staged_payments.join(context, same, "left")
     status = F.col("payment_status")
     return joined.select(
         "payment_id",
@@ -58,9 +65,8 @@ def payment_features(staged_payments: DataFrame, staged_orders: DataFrame) -> Da
         F.coalesce(F.datediff("payment_date", "order_date").cast("double"), F.lit(0.0)).alias("days_after_order"),
         F.coalesce(F.col("order_quantity").cast("double"), F.lit(0.0)).alias("order_quantity"),
         F.coalesce(F.col("order_total").cast("double"), F.lit(0.0)).alias("order_total"),
-        F.coalesce(F.col("attempts_for_order").cast("double"), F.lit(1.0)).alias("attempts_for_order"),
-        F.col("order_status").isNotNull().cast("double").alias("known_order"),
-        F.coalesce(F.col("order_status"), F.lit("NONE")).alias("order_status"),
+        F.coalesce(F.col("earlier_attempts").cast("double"), F.lit(0.0)).alias("earlier_attempts"),
+        F.coalesce("known_order", F.lit(0.0)).alias("known_order"),
         F.coalesce(F.dayofweek("payment_date").cast("string"), F.lit("NONE")).alias("weekday"),
     )
 
@@ -120,11 +126,15 @@ def forecast_pipeline() -> Pipeline:
     return Pipeline(stages=[weekday, onehot, features, model])
 
 
-def forecast_revenue(series: DataFrame, horizon: int = 28) -> DataFrame:
-    """``day, forecast_revenue``: the next ``horizon`` days after the series ends.
+def forecast_revenue(series: DataFrame, horizon: int = 28, last_day: dt.date | None = None) -> DataFrame:
+    """``day, forecast_revenue``: the next ``horizon`` days after ``last_day`` or the end of the series.
+
+    Days after ``last_day`` are left out: before its load no order of theirs can be real.
 
     Negative projections are floored at 0, since daily revenue is not negative.
     """
+    if last_day is not None:
+        series = series.where(F.col("day") <= F.lit(last_day))
     bounds = series.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
     if bounds.lo is None:
         return series.sparkSession.createDataFrame([], "day date, forecast_revenue decimal(28,2)")

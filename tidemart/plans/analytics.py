@@ -72,7 +72,8 @@ def status_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged orders of unknown customers or products."""
-    run = Run(spark, data_dir)
+    run = Run(spark, data_dir, label="orphan_orders")
+    run.stage("stg_orders", "stg_customers", "stg_products")  # written tables let Spark split a hot key in both joins
     return analytics.orphan_orders(run.orders, run.customers, run.products)
 
 
@@ -213,10 +214,12 @@ def payment_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast of daily revenue for the 28 days after the last order date."""
+    """Forecast of daily revenue for the 28 days after the last order date that had been loaded."""
     from tidemart.operators import models
 
-    return models.forecast_revenue(checkpointed(models.daily_series(Run(spark, data_dir).revenue_daily())), 28)
+    run = Run(spark, data_dir)
+    last_load = run.raw.orders.agg(F.max("_execution_date")).first()[0]
+    return models.forecast_revenue(checkpointed(models.daily_series(run.revenue_daily())), 28, last_load)
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,10 +39,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job output.
 
     It is ``spark.checkpoint.dir`` when the session names one (or a checkpoint
-    folder set on the context). Otherwise it is a folder below the session's
-    table warehouse (``spark.sql.warehouse.dir``), which every executor can
-    reach. That folder then also becomes the checkpoint folder, so lineage
-    cuts (``DataFrame.checkpoint``) never go to a machine-local default.
+    folder set on the context). A local session without one uses a folder below
+    its table warehouse (``spark.sql.warehouse.dir``), which then also becomes
+    the checkpoint folder. On a cluster that default is often a folder of one
+    machine, so there the setting is required.
     """
     sc = spark.sparkContext
     conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
@@ -53,6 +53,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     fallback = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tidemart"
     sc.setCheckpointDir(f"{fallback}/checkpoints")
     return sc.getCheckpointDir().rstrip("/")
