@@ -125,6 +125,8 @@ def measured(docs: DataFrame, text: str = "text", keep: Sequence[str] = ("doc_id
             F.col("_repeated").cast("bigint").alias("n_repeat_words"),
             F.col("_stop").cast("bigint").alias("n_stop_words"),
             F.col("_n_lines").cast("bigint").alias("n_lines"),
+            # Known only when a task runs, so Spark can't move a filter on the counts below them and count again.
+            F.spark_partition_id().alias("task"),
         ).alias("_counts"),
     )
 
