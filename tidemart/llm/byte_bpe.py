@@ -2,16 +2,20 @@
 
 Merging bytes into tokens is the costly part of encoding, and a corpus repeats
 its words. Texts are split into words; each block of texts keeps a list of its
-distinct words and, for every position, the number of the word there. The
-blocks' words are shuffled together, each is encoded once, and its ids are
-joined back to the blocks, which put them in place by position. Frequent words
-are no hot keys, since a block sends each word once.
+distinct words and, for every position, the number of the word there. The words
+of all blocks are shuffled into bins by their hash. A bin encodes each distinct
+word once, and the ids are joined back to the blocks, which put them in place by
+position. Frequent words are no hot keys, since a block sends each word once.
+
+Numbers and words travel compressed, so that encoding moves about as many bytes
+as the texts take on disk.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +28,13 @@ from tidemart.sources.tables import read_table
 
 # How the vocabulary's tokenizer splits a text into words.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_CHARS = 1 << 23
+BLOCK_CHARS = 1 << 25
+# Distinct words that a bin remembers. One that holds more encodes some of them again.
+KNOWN_WORDS = 1_000_000
+# Between words in a row of bytes: no UTF-8 text holds this byte.
+BETWEEN = b"\xff"
+# Ids on their way take two bytes: the vocabulary has 50,256 entries.
+ID_TYPE = "<u2"
 
 
 def rank_file(folder: str | None = None) -> bytes:
@@ -37,22 +47,49 @@ def token_ranks(lines: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
 
 
-def word_blocks(frames: Iterator[pd.DataFrame], block_chars: int = BLOCK_CHARS) -> Iterator[pd.DataFrame]:
-    """One row per block of texts: its documents, how many words each has, the word numbers, the distinct words."""
+def squeezed(numbers: np.ndarray) -> bytes:
+    """Integers compressed with their lowest bytes together, then the next ones, and so on."""
+    import zstandard
+
+    return zstandard.compress(numbers.view("u1").reshape(-1, numbers.itemsize).T.tobytes())
+
+
+def unsqueezed(data: bytes, kind: str) -> np.ndarray:
+    import zstandard
+
+    planes = np.frombuffer(zstandard.decompress(data), "u1").reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def word_blocks(frames: Iterator[pd.DataFrame], bins: int, block_chars: int = BLOCK_CHARS) -> Iterator[pd.DataFrame]:
+    """One row per block of texts: its documents, how many words each has, the word numbers, and the distinct words by bin."""
     import regex
+    import zstandard
     from pyspark import TaskContext
 
     pattern, first = regex.compile(SPLIT), TaskContext.get().partitionId() << 32
     docs, sizes, numbers, words, chars = [], [], [], {}, 0
 
     def block() -> pd.DataFrame:
-        row = {"block": first, "docs": docs, "sizes": sizes, "numbers": b"".join(numbers), "words": list(words)}
+        spelled = [w.encode() for w in words]
+        home = np.fromiter((zlib.crc32(w) % bins for w in spelled), "<u4", len(spelled))
+        order = np.argsort(home, kind="stable")
+        ends = np.searchsorted(home[order], np.arange(bins + 1))
+        binned = [BETWEEN.join([spelled[i] for i in order[a:b]]) for a, b in zip(ends, ends[1:])]
+        row = {
+            "block": first,
+            "docs": docs,
+            "sizes": sizes,
+            "numbers": squeezed(np.concatenate(numbers)),
+            "bins": squeezed(home),
+            "words": [zstandard.compress(w) if w else None for w in binned],
+        }
         return pd.DataFrame({k: [v] for k, v in row.items()})
 
     for frame in frames:
         for doc, text in zip(frame["doc_id"].astype(object), frame["text"]):
             found = pattern.findall(text or "")
-            numbers.append(np.fromiter((words.setdefault(w, len(words)) for w in found), "<i4", len(found)).tobytes())
+            numbers.append(np.fromiter((words.setdefault(w, len(words)) for w in found), "<u4", len(found)))
             docs.append(None if pd.isna(doc) else int(doc))
             sizes.append(len(found))
             chars += len(text or "")
@@ -72,35 +109,58 @@ def encoded(docs: DataFrame, key: str = "doc_id", text: str = "text", tokenizer_
     spark = docs.sparkSession
     ranks = spark.sparkContext.broadcast(rank_file(tokenizer_dir))
 
+    bins = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return word_blocks(frames, bins)
+
     def encoded_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import tiktoken
+        import zstandard
 
         encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=token_ranks(ranks.value), special_tokens={})
+        known: dict[bytes, bytes] = {}
         for frame in frames:
-            yield frame.assign(ids=[np.array(encoding.encode_ordinary(w), "<u4").tobytes() for w in frame["word"]])
+            ids, lengths = [], []
+            for squeezed_words in frame["words"]:
+                words = zstandard.decompress(squeezed_words).split(BETWEEN)
+                if len(known) > KNOWN_WORDS:
+                    known = {}
+                known.update((w, np.array(encoding.encode_ordinary(w.decode()), ID_TYPE).tobytes()) for w in words if w not in known)
+                found = [known[w] for w in words]
+                ids.append(squeezed(np.frombuffer(b"".join(found), ID_TYPE)))
+                lengths.append(squeezed(np.fromiter(map(len, found), "<u4", len(found))))
+            yield frame[["block", "bin"]].assign(ids=ids, lengths=lengths)
 
     def assembled(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for docs_, sizes, numbers, ids in zip(frame["docs"], frame["sizes"], frame["numbers"], frame["ids"]):
-                table, numbers, at, out = list(ids), np.frombuffer(numbers, "<i4"), 0, []
-                for size in sizes:
-                    out.append(b"".join(map(table.__getitem__, numbers[at : at + size].tolist())))
+            for docs_, sizes, numbers, homes, parts in zip(frame["docs"], frame["sizes"], frame["numbers"], frame["bins"], frame["table"]):
+                table: list[bytes] = []
+                for part in parts:  # in the order of the bins
+                    ids, ends = unsqueezed(part["ids"], ID_TYPE).tobytes(), np.cumsum(unsqueezed(part["lengths"], "<u4")).tolist()
+                    table += [ids[a:b] for a, b in zip([0, *ends], ends)]
+                place = np.empty(len(table), int)
+                place[np.argsort(unsqueezed(homes, "<u4"), kind="stable")] = np.arange(len(table))
+                numbers, at, out = place[unsqueezed(numbers, "<u4")], 0, []
+                for i, size in enumerate(sizes, 1):
+                    ids = b"".join(map(table.__getitem__, numbers[at : at + size].tolist()))
+                    out.append(np.frombuffer(ids, ID_TYPE).astype("<u4").tobytes())
                     at += size
-                for start in range(0, len(out), 1000):
-                    part = out[start : start + 1000]
-                    keys = pd.array([None if pd.isna(d) else int(d) for d in docs_[start : start + 1000]], "Int64")
-                    yield pd.DataFrame({"doc_id": keys, "n_tokens": [len(i) // 4 for i in part], "ids": part})
+                    if len(out) == 1000 or i == len(sizes):
+                        keys = pd.array([None if pd.isna(d) else int(d) for d in docs_[i - len(out) : i]], "Int64")
+                        yield pd.DataFrame({"doc_id": keys, "n_tokens": [len(x) // 4 for x in out], "ids": out})
+                        out = []
 
     path = fresh_path(spark, "word-blocks")
     read = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
-    schema = "block bigint, docs array<bigint>, sizes array<int>, numbers binary, words array<string>"
-    read.mapInPandas(word_blocks, schema).write.option("compression", "zstd").parquet(path)
+    schema = "block bigint, docs array<bigint>, sizes array<int>, numbers binary, bins binary, words array<binary>"
+    read.mapInPandas(split, schema).write.option("compression", "zstd").parquet(path)
     blocks = spark.read.parquet(path)
-    words = blocks.select("block", F.posexplode("words").alias("number", "word"))
-    once = words.select("word").distinct().mapInPandas(encoded_words, "word string, ids binary")
-    tables = words.join(once, "word").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("number", "ids"))).alias("table"))
-    whole = blocks.drop("words").join(tables, "block", "left").select("docs", "sizes", "numbers", F.coalesce("table.ids", F.array()).alias("ids"))
-    return whole.mapInPandas(assembled, "doc_id bigint, n_tokens bigint, ids binary")
+    words = blocks.select("block", F.posexplode("words").alias("bin", "words")).where("words is not null")
+    once = words.repartition("bin").mapInPandas(encoded_words, "block bigint, bin int, ids binary, lengths binary")
+    tables = once.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bin", "ids", "lengths"))).alias("table"))
+    whole = blocks.drop("words").join(tables, "block", "left").withColumn("table", F.coalesce("table", F.array()))
+    return whole.select("docs", "sizes", "numbers", "bins", "table").mapInPandas(assembled, "doc_id bigint, n_tokens bigint, ids binary")
 
 
 def decoded(spark: SparkSession, ids: str = "ids", tokenizer_dir: str | None = None) -> Column:
