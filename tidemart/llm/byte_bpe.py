@@ -28,7 +28,7 @@ from tidemart.sources.tables import read_table
 
 # How the vocabulary's tokenizer splits a text into words.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_CHARS = 1 << 25
+BLOCK_CHARS = 1 << 24
 # Distinct words that a bin remembers. One that holds more encodes some of them again.
 KNOWN_WORDS = 1_000_000
 # Between words in a row of bytes: no UTF-8 text holds this byte.
@@ -47,6 +47,11 @@ def token_ranks(lines: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
 
 
+def bytes_of(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    """What a text's ids stand for, looked up in the token-byte table."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 def squeezed(numbers: np.ndarray) -> bytes:
     """Integers compressed with their lowest bytes together, then the next ones, and so on."""
     import zstandard
@@ -101,10 +106,12 @@ def word_blocks(frames: Iterator[pd.DataFrame], bins: int, block_chars: int = BL
         yield block()
 
 
-def encoded(docs: DataFrame, key: str = "doc_id", text: str = "text", tokenizer_dir: str | None = None) -> DataFrame:
+def encoded(docs: DataFrame, key: str = "doc_id", text: str = "text", tokenizer_dir: str | None = None, decode: bool = False) -> DataFrame:
     """``doc_id, n_tokens, ids`` for every row: the token ids, little-endian, four bytes each.
 
-    A null text is encoded as an empty one, which has no ids.
+    A null text is encoded as an empty one, which has no ids. With ``decode``, the
+    column ``decoded`` holds the ids decoded again, to check the round trip without
+    sending them to Python twice.
     """
     spark = docs.sparkSession
     ranks = spark.sparkContext.broadcast(rank_file(tokenizer_dir))
@@ -133,13 +140,14 @@ def encoded(docs: DataFrame, key: str = "doc_id", text: str = "text", tokenizer_
             yield frame[["block", "bin"]].assign(ids=ids, lengths=lengths)
 
     def assembled(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tokens = {rank: token for token, rank in token_ranks(ranks.value).items()} if decode else {}
         for frame in frames:
             for docs_, sizes, numbers, homes, parts in zip(frame["docs"], frame["sizes"], frame["numbers"], frame["bins"], frame["table"]):
                 table: list[bytes] = []
                 for part in parts:  # in the order of the bins
                     ids, ends = unsqueezed(part["ids"], ID_TYPE).tobytes(), np.cumsum(unsqueezed(part["lengths"], "<u4")).tolist()
                     table += [ids[a:b] for a, b in zip([0, *ends], ends)]
-                place = np.empty(len(table), int)
+                place = np.empty(len(table), "<u4")
                 place[np.argsort(unsqueezed(homes, "<u4"), kind="stable")] = np.arange(len(table))
                 numbers, at, out = place[unsqueezed(numbers, "<u4")], 0, []
                 for i, size in enumerate(sizes, 1):
@@ -148,7 +156,8 @@ def encoded(docs: DataFrame, key: str = "doc_id", text: str = "text", tokenizer_
                     at += size
                     if len(out) == 1000 or i == len(sizes):
                         keys = pd.array([None if pd.isna(d) else int(d) for d in docs_[i - len(out) : i]], "Int64")
-                        yield pd.DataFrame({"doc_id": keys, "n_tokens": [len(x) // 4 for x in out], "ids": out})
+                        rows = pd.DataFrame({"doc_id": keys, "n_tokens": [len(x) // 4 for x in out], "ids": out})
+                        yield rows.assign(decoded=[bytes_of(x, tokens) for x in out]) if decode else rows
                         out = []
 
     path = fresh_path(spark, "word-blocks")
@@ -159,8 +168,9 @@ def encoded(docs: DataFrame, key: str = "doc_id", text: str = "text", tokenizer_
     words = blocks.select("block", F.posexplode("words").alias("bin", "words")).where("words is not null")
     once = words.repartition("bin").mapInPandas(encoded_words, "block bigint, bin int, ids binary, lengths binary")
     tables = once.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bin", "ids", "lengths"))).alias("table"))
+    schema = "doc_id bigint, n_tokens bigint, ids binary" + (", decoded binary" if decode else "")
     whole = blocks.drop("words").join(tables, "block", "left").withColumn("table", F.coalesce("table", F.array()))
-    return whole.select("docs", "sizes", "numbers", "bins", "table").mapInPandas(assembled, "doc_id bigint, n_tokens bigint, ids binary")
+    return whole.select("docs", "sizes", "numbers", "bins", "table").mapInPandas(assembled, schema)
 
 
 def decoded(spark: SparkSession, ids: str = "ids", tokenizer_dir: str | None = None) -> Column:
@@ -169,14 +179,13 @@ def decoded(spark: SparkSession, ids: str = "ids", tokenizer_dir: str | None = N
 
     @F.pandas_udf("binary")
     def text_of(column: pd.Series) -> pd.Series:
-        table = {rank: token for token, rank in token_ranks(ranks.value).items()}
-        return pd.Series([None if i is None else b"".join(map(table.__getitem__, np.frombuffer(i, "<u4").tolist())) for i in column], dtype=object)
+        tokens = {rank: token for token, rank in token_ranks(ranks.value).items()}
+        return pd.Series([None if i is None else bytes_of(i, tokens) for i in column], dtype=object)
 
     return text_of(F.col(ids))
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded ids of every row of ``documents``."""
-    ids = encoded(read_table(spark, data_dir, "documents"), tokenizer_dir=tokenizer_dir)
-    text = decoded(spark, "ids", tokenizer_dir)
-    return ids.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(text, 256).alias("decoded_sha256"))
+    ids = encoded(read_table(spark, data_dir, "documents"), tokenizer_dir=tokenizer_dir, decode=True)
+    return ids.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
