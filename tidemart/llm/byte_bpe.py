@@ -28,7 +28,7 @@ from tidemart.sources.tables import read_table
 
 # How the vocabulary's tokenizer splits a text into words.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_CHARS = 1 << 24
+BLOCK_CHARS = 1 << 25
 # Distinct words that a bin remembers. One that holds more encodes some of them again.
 KNOWN_WORDS = 1_000_000
 # Between words in a row of bytes: no UTF-8 text holds this byte.
@@ -67,7 +67,11 @@ def unsqueezed(data: bytes, kind: str) -> np.ndarray:
 
 
 def word_blocks(frames: Iterator[pd.DataFrame], bins: int, block_chars: int = BLOCK_CHARS) -> Iterator[pd.DataFrame]:
-    """One row per block of texts: its documents, how many words each has, the word numbers, and the distinct words by bin."""
+    """One row per block of texts: its documents, how many words each has, the word numbers, and the distinct words by bin.
+
+    Frequent words have low numbers. Words found once in the block follow in the
+    order of the text, so all of them are written as the first one's number, ``once``.
+    """
     import regex
     import zstandard
     from pyspark import TaskContext
@@ -76,7 +80,14 @@ def word_blocks(frames: Iterator[pd.DataFrame], bins: int, block_chars: int = BL
     docs, sizes, numbers, words, chars = [], [], [], {}, 0
 
     def block() -> pd.DataFrame:
+        found = np.concatenate(numbers)
+        counts = np.bincount(found, minlength=len(words))
+        by_count = np.argsort(-counts, kind="stable")
+        once = int(np.count_nonzero(counts > 1))
+        number = np.empty(len(words), "<u4")
+        number[by_count] = np.minimum(np.arange(len(words)), once)
         spelled = [w.encode() for w in words]
+        spelled = [spelled[i] for i in by_count]
         home = np.fromiter((zlib.crc32(w) % bins for w in spelled), "<u4", len(spelled))
         order = np.argsort(home, kind="stable")
         ends = np.searchsorted(home[order], np.arange(bins + 1))
@@ -85,7 +96,8 @@ def word_blocks(frames: Iterator[pd.DataFrame], bins: int, block_chars: int = BL
             "block": first,
             "docs": docs,
             "sizes": sizes,
-            "numbers": squeezed(np.concatenate(numbers)),
+            "numbers": squeezed(number[found]),
+            "once": once,
             "bins": squeezed(home),
             "words": [zstandard.compress(w) if w else None for w in binned],
         }
@@ -139,17 +151,21 @@ def encoded(docs: DataFrame, key: str = "doc_id", text: str = "text", tokenizer_
                 lengths.append(squeezed(np.fromiter(map(len, found), "<u4", len(found))))
             yield frame[["block", "bin"]].assign(ids=ids, lengths=lengths)
 
+    columns = ["docs", "sizes", "numbers", "once", "bins", "table"]
+
     def assembled(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokens = {rank: token for token, rank in token_ranks(ranks.value).items()} if decode else {}
         for frame in frames:
-            for docs_, sizes, numbers, homes, parts in zip(frame["docs"], frame["sizes"], frame["numbers"], frame["bins"], frame["table"]):
+            for docs_, sizes, numbers, once, homes, parts in zip(*(frame[c] for c in columns)):
                 table: list[bytes] = []
                 for part in parts:  # in the order of the bins
                     ids, ends = unsqueezed(part["ids"], ID_TYPE).tobytes(), np.cumsum(unsqueezed(part["lengths"], "<u4")).tolist()
                     table += [ids[a:b] for a, b in zip([0, *ends], ends)]
                 place = np.empty(len(table), "<u4")
                 place[np.argsort(unsqueezed(homes, "<u4"), kind="stable")] = np.arange(len(table))
-                numbers, at, out = place[unsqueezed(numbers, "<u4")], 0, []
+                numbers = unsqueezed(numbers, "<u4")
+                single = numbers == once
+                numbers, at, out = place[np.where(single, once + np.cumsum(single) - 1, numbers)], 0, []
                 for i, size in enumerate(sizes, 1):
                     ids = b"".join(map(table.__getitem__, numbers[at : at + size].tolist()))
                     out.append(np.frombuffer(ids, ID_TYPE).astype("<u4").tobytes())
@@ -162,7 +178,7 @@ def encoded(docs: DataFrame, key: str = "doc_id", text: str = "text", tokenizer_
 
     path = fresh_path(spark, "word-blocks")
     read = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
-    schema = "block bigint, docs array<bigint>, sizes array<int>, numbers binary, bins binary, words array<binary>"
+    schema = "block bigint, docs array<bigint>, sizes array<int>, numbers binary, once int, bins binary, words array<binary>"
     read.mapInPandas(split, schema).write.option("compression", "zstd").parquet(path)
     blocks = spark.read.parquet(path)
     words = blocks.select("block", F.posexplode("words").alias("bin", "words")).where("words is not null")
@@ -170,7 +186,7 @@ def encoded(docs: DataFrame, key: str = "doc_id", text: str = "text", tokenizer_
     tables = once.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bin", "ids", "lengths"))).alias("table"))
     schema = "doc_id bigint, n_tokens bigint, ids binary" + (", decoded binary" if decode else "")
     whole = blocks.drop("words").join(tables, "block", "left").withColumn("table", F.coalesce("table", F.array()))
-    return whole.select("docs", "sizes", "numbers", "bins", "table").mapInPandas(assembled, schema)
+    return whole.select(columns).mapInPandas(assembled, schema)
 
 
 def decoded(spark: SparkSession, ids: str = "ids", tokenizer_dir: str | None = None) -> Column:
