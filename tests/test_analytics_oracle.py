@@ -41,6 +41,9 @@ CASES = [
     (a.order_restatements, q.ORDER_RESTATEMENTS_SQL),
     (a.late_arriving_orders, q.LATE_ARRIVING_ORDERS_SQL),
     (a.customer_history, q.CUSTOMER_HISTORY_SQL),
+    (a.customer_rfm_scores, q.CUSTOMER_RFM_SCORES_SQL),
+    (a.restock_list, q.RESTOCK_LIST_SQL),
+    (a.load_volume_check, q.LOAD_VOLUME_CHECK_SQL),
 ]
 
 

@@ -244,3 +244,20 @@ def mart_consistency(revenue_daily: DataFrame, customer_ltv: DataFrame, product_
         (F.col("daily_revenue") - F.col("ltv_revenue")).cast(wide).alias("orphan_customer_revenue"),
         (F.col("daily_revenue") - F.col("product_revenue")).cast(wide).alias("orphan_product_revenue"),
     )
+
+
+def restock_list(staged_orders: DataFrame, staged_products: DataFrame, as_of: str, days: int = 28, profile: Profile = FULL) -> DataFrame:
+    """Products with less stock than the last ``days`` days sold, and how much is missing."""
+    last = F.lit(as_of).cast("date")
+    sold = (
+        revenue_orders(staged_orders, profile)
+        .where(F.col("order_date").between(F.date_sub(last, days - 1), last))
+        .groupBy("product_id")
+        .agg(F.sum("quantity").alias("units_sold"))
+        .where("units_sold > 0")
+    )
+    return (
+        staged_products.join(sold, "product_id")
+        .where("stock_quantity < units_sold")
+        .select("product_id", "product_name", "supplier", "stock_quantity", "units_sold", F.expr("units_sold - stock_quantity").alias("shortfall"))
+    )

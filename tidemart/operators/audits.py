@@ -194,3 +194,22 @@ def late_arriving_orders(raw_orders: DataFrame, staged_orders: DataFrame) -> Dat
         "orders",
         F.try_divide(F.col("revenue").cast("double"), F.col("all_revenue").cast("double")).alias("revenue_share"),
     )
+
+
+def load_volume_check(raw: dict[str, DataFrame]) -> DataFrame:
+    """Rows loaded per table and calendar day against the median of the 28 days before.
+
+    Days without a load count as 0. The window runs over one row per day.
+    """
+    loads = _union([df.groupBy(F.col("_execution_date").alias("day")).count().select(F.lit(name).alias("table_name"), "*") for name, df in raw.items()])
+    calendar = loads.groupBy("table_name").agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+    daily = calendar.join(loads, ["table_name", "day"], "left").select("table_name", "day", F.coalesce("count", F.lit(0)).alias("row_count"))
+    before = F.sort_array(F.collect_list("row_count").over(Window.partitionBy("table_name").orderBy("day").rowsBetween(-28, -1)))
+    judged = (
+        daily.withColumn("before", before)
+        .where(F.size("before") == 28)
+        .withColumn("usual", F.expr("(before[13] + before[14]) / 2D"))
+        .withColumn("ratio", F.expr("try_divide(row_count, usual)"))
+    )
+    problem = F.expr("case when row_count = 0 and usual > 0 then 'missing' when ratio < 0.5D then 'low' when ratio > 2D then 'high' end")
+    return judged.select("table_name", "day", "row_count", "usual", "ratio", problem.alias("problem"))

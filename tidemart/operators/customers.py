@@ -16,6 +16,7 @@ from tidemart.functions.money import MONEY_SUM, MONEY_WIDE
 from tidemart.functions.parsing import month_start
 from tidemart.operators.frames import with_row_number, with_totals
 from tidemart.operators.staging import revenue_orders
+from tidemart.session import checkpointed
 
 
 def customers_without_orders(staged_orders: DataFrame, staged_customers: DataFrame, profile: Profile = FULL) -> DataFrame:
@@ -156,3 +157,24 @@ def hot_customer_share(staged_orders: DataFrame, k: int = 20, profile: Profile =
         "revenue",
         F.try_divide(F.col("revenue").cast("double"), F.col("all_revenue").cast("double")).alias("revenue_share"),
     )
+
+
+def rfm_scores(customer_ltv: DataFrame, as_of: str) -> DataFrame:
+    """Customers scored 1 to 5 (best) by how recently, how often and for how much they bought.
+
+    Of ``n`` customers, one with ``b`` strictly lower values scores
+    ``1 + floor(5 b / n)``, so equal values score equal. That is one more than
+    the number of fifths whose last value lies below the customer's own. The
+    customers are numbered across range partitions to find those four values.
+    """
+    measures = {"recency_score": "last_order_date", "frequency_score": "total_orders", "monetary_score": "lifetime_value"}
+    known = checkpointed(customer_ltv.select("customer_id", *measures.values()).dropna(subset=["last_order_date", "lifetime_value"]))
+    n = known.count()
+    places = [-(-j * n // 5) for j in range(1, 5)]
+    scores = {}
+    for name, value in measures.items():
+        numbered = with_row_number(known.select(value), [F.col(value)], "i")
+        limits = {r["i"]: r[value] for r in numbered.where(F.col("i").isin(places)).collect()}  # at most four rows
+        scores[name] = sum(((F.col(value) > F.lit(limits[i])).cast("int") for i in places if i), F.lit(1))
+    recency = F.date_diff(F.lit(as_of).cast("date"), "last_order_date").alias("recency_days")
+    return known.select("customer_id", recency, "total_orders", "lifetime_value", *(s.alias(name) for name, s in scores.items()))

@@ -302,3 +302,34 @@ SELECT customer_id, _execution_date AS valid_from,
        email, phone, address, country,
        lead(_execution_date) OVER (PARTITION BY customer_id ORDER BY _execution_date) IS NULL AS is_current
 FROM s"""
+
+CUSTOMER_RFM_SCORES_SQL = MART_CTES + """
+, c AS (SELECT p.* FROM per_customer p JOIN stg_customers USING (customer_id)
+        WHERE last_order_date IS NOT NULL AND lifetime_value IS NOT NULL)
+SELECT customer_id, DATE '2026-12-31' - last_order_date AS recency_days, total_orders, lifetime_value,
+       1 + 5 * (rank() OVER (ORDER BY last_order_date) - 1) // count(*) OVER () AS recency_score,
+       1 + 5 * (rank() OVER (ORDER BY total_orders) - 1) // count(*) OVER () AS frequency_score,
+       1 + 5 * (rank() OVER (ORDER BY lifetime_value) - 1) // count(*) OVER () AS monetary_score
+FROM c"""
+
+RESTOCK_LIST_SQL = STAGED_CTES + """
+, s AS (SELECT product_id, sum(quantity) AS units_sold FROM rev_orders
+        WHERE order_date BETWEEN DATE '2026-12-04' AND DATE '2026-12-31' GROUP BY 1)
+SELECT product_id, product_name, supplier, stock_quantity, units_sold, units_sold - stock_quantity AS shortfall
+FROM stg_products JOIN s USING (product_id) WHERE units_sold > 0 AND stock_quantity < units_sold"""
+
+LOAD_VOLUME_CHECK_SQL = """
+WITH loads AS (""" + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, _execution_date AS day, count(*) AS n FROM {t} GROUP BY 2"
+    for t in ["raw_orders", "raw_customers", "raw_products", "raw_payments"]
+) + """),
+span AS (SELECT table_name, min(day) AS first, max(day) AS last FROM loads GROUP BY 1),
+days AS (SELECT table_name, first, CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+counted AS (SELECT d.*, coalesce(n, 0) AS row_count FROM days d LEFT JOIN loads USING (table_name, day)),
+judged AS (SELECT a.table_name, a.day, a.row_count, CAST(median(b.row_count) AS DOUBLE) AS usual
+           FROM counted a JOIN counted b ON a.table_name = b.table_name AND b.day BETWEEN a.day - 28 AND a.day - 1
+           WHERE a.day >= a.first + 28 GROUP BY ALL)
+SELECT *, row_count / nullif(usual, 0) AS ratio,
+       CASE WHEN row_count = 0 AND usual <> 0 THEN 'missing' WHEN row_count / nullif(usual, 0) < 0.5 THEN 'low'
+            WHEN row_count / nullif(usual, 0) > 2 THEN 'high' END AS problem
+FROM judged"""

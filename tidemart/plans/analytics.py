@@ -227,3 +227,19 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidemart.operators import history
 
     return history.customer_history(Run(spark, data_dir).raw.customers)
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str, as_of: str = "2026-12-31") -> DataFrame:
+    """Customers scored by how recently, how often and for how much they bought."""
+    return customers.rfm_scores(Run(spark, data_dir).customer_ltv(), as_of)
+
+
+def restock_list(spark: SparkSession, data_dir: str, as_of: str = "2026-12-31") -> DataFrame:
+    """Products whose stock would not last another four weeks of sales."""
+    run = Run(spark, data_dir)
+    return analytics.restock_list(run.orders, run.products, as_of)
+
+
+def load_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Truncated, doubled and missing daily loads per raw table."""
+    return audits.load_volume_check(Run(spark, data_dir).raw.by_name())
