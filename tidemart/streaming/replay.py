@@ -13,19 +13,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# How many execution dates go into one replayed chunk, by period.
-PERIODS = {"month": "month", "quarter": "quarter", "year": "year"}
+# The periods that a replayed chunk may cover, in months.
+PERIODS = {"month": 1, "quarter": 3, "year": 12}
 
 
 def chunk_starts(df: DataFrame, period: str = "quarter") -> list:
     """The distinct period starts of ``_execution_date``, ascending (one row per period)."""
-    start = F.trunc("_execution_date", PERIODS[period]).alias("start")
+    start = F.trunc("_execution_date", period).alias("start")
     return [r.start for r in df.select(start).distinct().orderBy("start").collect()]
 
 
 def write_chunk(df: DataFrame, folder: str, start, period: str = "quarter") -> None:
-    """Append the rows of one period as new files in ``folder``."""
-    rows = df.where(F.trunc("_execution_date", PERIODS[period]) == F.lit(start))
+    """Append the rows of one period as new files in ``folder``.
+
+    The period is a range of dates, so the scan can skip files and row groups of other periods.
+    """
+    date = F.col("_execution_date")
+    rows = df.where((date >= F.lit(start)) & (date < F.add_months(F.lit(start), PERIODS[period])))
     rows.write.mode("append").parquet(folder)
 
 
