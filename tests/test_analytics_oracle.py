@@ -44,6 +44,9 @@ CASES = [
     (a.customer_rfm_scores, q.CUSTOMER_RFM_SCORES_SQL),
     (a.restock_list, q.RESTOCK_LIST_SQL),
     (a.load_volume_check, q.LOAD_VOLUME_CHECK_SQL),
+    (a.discount_by_category_month, q.DISCOUNT_BY_CATEGORY_MONTH_SQL),
+    (a.products_bought_together, q.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (a.revenue_as_reported, q.REVENUE_AS_REPORTED_SQL),
 ]
 
 

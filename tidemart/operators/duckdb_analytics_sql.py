@@ -6,6 +6,7 @@ from tidemart.operators.duckdb_sql import (
     CUSTOMER_RAW,
     MART_CTES,
     ORDER_RAW,
+    PRODUCT_RAW,
     STAGED_CTES,
     cents_div_sql,
     parse_date_sql,
@@ -333,3 +334,50 @@ SELECT *, row_count / nullif(usual, 0) AS ratio,
        CASE WHEN row_count = 0 AND usual <> 0 THEN 'missing' WHEN row_count / nullif(usual, 0) < 0.5 THEN 'low'
             WHEN row_count / nullif(usual, 0) > 2 THEN 'high' END AS problem
 FROM judged"""
+
+DISCOUNT_BY_CATEGORY_MONTH_SQL = STAGED_CTES + f"""
+, o AS (SELECT * FROM rev_orders WHERE order_date IS NOT NULL AND unit_price > 0),
+loads AS (SELECT * FROM (
+    SELECT {parse_id_sql('product_id')} AS product_id, _execution_date, price,
+           row_number() OVER (PARTITION BY {parse_id_sql('product_id')}, _execution_date
+                              ORDER BY _loaded_at DESC, {", ".join(c + " ASC NULLS LAST" for c in PRODUCT_RAW)}) AS r
+    FROM raw_products WHERE product_id IS NOT NULL AND price > 0) WHERE r = 1),
+p AS (SELECT o.*, l.price AS list_price FROM o ASOF LEFT JOIN loads l
+      ON o.product_id = l.product_id AND o.order_date >= l._execution_date),
+t AS (SELECT s.category, CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS orders, count(list_price) AS priced,
+             CAST(coalesce(sum(quantity * list_price), 0) AS DECIMAL(38,2)) AS list_value,
+             CAST(coalesce(sum(quantity * unit_price) FILTER (WHERE list_price IS NOT NULL), 0) AS DECIMAL(38,2)) AS sold_value
+      FROM p JOIN stg_products s ON p.product_id = s.product_id GROUP BY 1, 2)
+SELECT *, CAST(round(CAST((list_value - sold_value) * 100 AS DOUBLE) / nullif(CAST(list_value AS DOUBLE), 0), 2) AS DECIMAL(38,2)) AS discount_pct
+FROM t"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = STAGED_CTES + """
+, b AS (SELECT DISTINCT customer_id, product_id FROM rev_orders WHERE customer_id IS NOT NULL AND product_id IS NOT NULL),
+n AS (SELECT count(DISTINCT customer_id) AS n FROM b),
+own AS (SELECT product_id, count(*) / any_value(n) AS share FROM b, n GROUP BY 1),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS customers
+      FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.product_id < y.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, customers, customers / n AS share, customers / n / (u.share * v.share) AS lift
+FROM p, n, own u, own v WHERE u.product_id = product_a AND v.product_id = product_b AND customers / n >= 0.005::DOUBLE"""
+
+REVENUE_AS_REPORTED_SQL = f"""
+WITH v AS (
+  SELECT *, lead(_execution_date) OVER (PARTITION BY id ORDER BY _execution_date) AS until FROM (
+    SELECT {parse_id_sql('order_id')} AS id, _execution_date, {parse_date_sql('order_date')} AS order_date,
+           upper(trim(order_status, ' ')) AS status,
+           coalesce(total_amount, TRY_CAST(quantity * unit_price AS DECIMAL(18,2))) AS amount,
+           row_number() OVER (PARTITION BY {parse_id_sql('order_id')}, _execution_date
+                              ORDER BY _loaded_at DESC, {", ".join(c + " ASC NULLS LAST" for c in ORDER_RAW)}) AS r
+    FROM raw_orders WHERE order_id IS NOT NULL) WHERE r = 1),
+loads AS (SELECT DISTINCT _execution_date AS d FROM raw_orders),
+days AS (SELECT DISTINCT order_date FROM v),
+mart AS (SELECT order_date, d, count(*) AS n, sum(amount) AS revenue
+         FROM v JOIN loads ON d >= _execution_date AND (until IS NULL OR d < until)
+         WHERE status IN ('COMPLETED', 'DELIVERED', 'SHIPPED', 'PAID') GROUP BY 1, 2),
+full_mart AS (SELECT days.order_date, loads.d, coalesce(n, 0) AS n, revenue FROM days CROSS JOIN loads
+              LEFT JOIN mart ON mart.order_date IS NOT DISTINCT FROM days.order_date AND mart.d = loads.d),
+c AS (SELECT *, lag(n, 1, 0) OVER w AS n0, lag(revenue) OVER w AS revenue0
+      FROM full_mart WINDOW w AS (PARTITION BY order_date ORDER BY d))
+SELECT order_date, d AS reported_on, n AS total_orders, revenue AS total_revenue, n - n0 AS orders_change,
+       coalesce(revenue, 0) - coalesce(revenue0, 0) AS revenue_change
+FROM c WHERE n <> n0 OR revenue IS DISTINCT FROM revenue0"""

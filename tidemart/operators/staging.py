@@ -26,7 +26,11 @@ def _current_rows(raw: DataFrame, key: str) -> DataFrame:
 
 def stage_orders(raw_orders: DataFrame, profile: Profile = FULL) -> DataFrame:
     """``stg_orders``: one current row per parsed ``order_id``."""
-    r = _current_rows(raw_orders, "order_id")
+    return typed_orders(_current_rows(raw_orders, "order_id"), profile)
+
+
+def typed_orders(keyed_rows: DataFrame, profile: Profile = FULL) -> DataFrame:
+    """Raw order rows with their parsed id in ``_key``, cleaned and typed as staged orders."""
     q, p, amount = F.col("quantity"), F.col("unit_price"), F.col("total_amount")
     status = F.col("order_status")
     if profile.clean:
@@ -39,7 +43,7 @@ def stage_orders(raw_orders: DataFrame, profile: Profile = FULL) -> DataFrame:
         quantity, unit_price, total = q, p, amount
         status = F.upper(status)
         address = F.col("shipping_address")
-    return r.select(
+    return keyed_rows.select(
         F.col("_key").alias("order_id"),
         parse_id("customer_id").alias("customer_id"),
         parse_id("product_id").alias("product_id"),

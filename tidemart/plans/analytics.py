@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemart.operators import analytics, audits, customers, estimates, identity, marts, payments
+from tidemart.operators import analytics, audits, baskets, customers, estimates, identity, marts, payments, pricing, restatements
 from tidemart.plans.context import Run
 from tidemart.session import checkpointed
 
@@ -243,3 +243,19 @@ def restock_list(spark: SparkSession, data_dir: str, as_of: str = "2026-12-31")
 def load_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Truncated, doubled and missing daily loads per raw table."""
     return audits.load_volume_check(Run(spark, data_dir).raw.by_name())
+
+
+def discount_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discounts per category and month against the list price in force when each order was placed."""
+    run = Run(spark, data_dir)
+    return pricing.discount_by_category_month(run.orders, run.products, run.raw.products)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that many customers buy both of, for cross-selling."""
+    return baskets.products_bought_together(Run(spark, data_dir).orders)
+
+
+def revenue_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the daily revenue mart reported after each load, to explain figures in past reports."""
+    return restatements.revenue_as_reported(Run(spark, data_dir).raw.orders)
