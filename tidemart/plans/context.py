@@ -15,7 +15,7 @@ from tidemart.sources.tables import RawTables
 
 
 class Run:
-    """One run: reads raw tables from ``data_dir`` and writes into a fresh lake.
+    """One run: reads raw tables from ``data_dir`` and writes into the lake at ``lake_root``, or a fresh one.
 
     Staged frames are plans over the raw tables until :meth:`stage` writes
     them; after that every reader gets the written tables, so the three marts

@@ -2,8 +2,8 @@
 
 Every job takes ``(spark, data_dir)``: ``data_dir`` holds the raw tables as
 Parquet (``raw_orders``, ``raw_customers``, ``raw_products``, ``raw_payments``).
-Jobs that own a table write it into a fresh lake below the cluster's shared
-folder and return it as read back.
+Jobs that own a table write it into the lake at ``lake_root``, or into a fresh one
+below the cluster's shared folder, and return it as read back.
 """
 
 from __future__ import annotations
@@ -22,30 +22,30 @@ FRESHNESS_AS_OF = dt.date(2027, 1, 1)
 LAST_WEEK_AS_OF = dt.date(2026, 12, 31)
 
 
-def stage_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_orders(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Clean, type and deduplicate raw orders; writes ``stg_orders`` in full."""
-    run = Run(spark, data_dir, label="stage_orders")
+    run = Run(spark, data_dir, label="stage_orders", lake_root=lake_root)
     run.stage("stg_orders")
     return run.orders
 
 
-def stage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_customers(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Clean, type and deduplicate raw customers; writes ``stg_customers`` in full."""
-    run = Run(spark, data_dir, label="stage_customers")
+    run = Run(spark, data_dir, label="stage_customers", lake_root=lake_root)
     run.stage("stg_customers")
     return run.customers
 
 
-def stage_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_products(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Clean, type and deduplicate the catalogue with margins; writes ``stg_products`` in full."""
-    run = Run(spark, data_dir, label="stage_products")
+    run = Run(spark, data_dir, label="stage_products", lake_root=lake_root)
     run.stage("stg_products")
     return run.products
 
 
-def stage_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_payments(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Clean, type and deduplicate raw payments; writes ``stg_payments`` in full."""
-    run = Run(spark, data_dir, label="stage_payments")
+    run = Run(spark, data_dir, label="stage_payments", lake_root=lake_root)
     run.stage("stg_payments")
     return run.payments
 
@@ -70,15 +70,15 @@ def basic_stage_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return Run(spark, data_dir, profile=BASIC).payments
 
 
-def revenue_daily(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def revenue_daily(spark: SparkSession, data_dir: str, as_of=None, lake_root: str | None = None) -> DataFrame:
     """Daily revenue mart; overwrites ``mart_revenue_daily``."""
-    run = Run(spark, data_dir, as_of=as_of, label="revenue_daily")
+    run = Run(spark, data_dir, as_of=as_of, label="revenue_daily", lake_root=lake_root)
     return run.lake.replace(run.revenue_daily(), "mart", "mart_revenue_daily")
 
 
-def top_products(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def top_products(spark: SparkSession, data_dir: str, as_of=None, lake_root: str | None = None) -> DataFrame:
     """Top-50 products by all-time revenue; overwrites ``mart_top_products``."""
-    run = Run(spark, data_dir, as_of=as_of, label="top_products")
+    run = Run(spark, data_dir, as_of=as_of, label="top_products", lake_root=lake_root)
     return run.lake.replace(run.top_products(), "mart", "mart_top_products")
 
 
@@ -88,9 +88,9 @@ def top_products_last_week(spark: SparkSession, data_dir: str, as_of=LAST_WEEK_A
     return run.top_products(period_only=True).drop("_updated_at")
 
 
-def customer_ltv(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def customer_ltv(spark: SparkSession, data_dir: str, as_of=None, lake_root: str | None = None) -> DataFrame:
     """Customer lifetime value mart; overwrites ``mart_customer_ltv``."""
-    run = Run(spark, data_dir, as_of=as_of, label="customer_ltv")
+    run = Run(spark, data_dir, as_of=as_of, label="customer_ltv", lake_root=lake_root)
     return run.lake.replace(run.customer_ltv(), "mart", "mart_customer_ltv")
 
 

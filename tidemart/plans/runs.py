@@ -1,8 +1,9 @@
 """End-to-end jobs: landing-file ingest, reloads, upserts, the daily transform and the exports.
 
-Each job of ``(spark, data_dir)`` works in a fresh lake below the cluster's
-shared folder. Where a job changes the raw layer, the lake's raw layer is
-first seeded from the raw tables in ``data_dir``, which stay untouched.
+Each job of ``(spark, data_dir)`` works in the lake at ``lake_root``, or in a fresh
+one below the cluster's shared folder. The raw tables in ``data_dir`` stay
+untouched: a lasting lake starts with a copy of them, and a fresh one holds only
+the execution dates that the job reloads.
 """
 
 from __future__ import annotations
@@ -16,8 +17,10 @@ from pyspark.sql import types as T
 
 from tidemart.config import BASIC, RunClock
 from tidemart.operators import ingest, quality, reports
+from tidemart.operators.frames import with_totals
 from tidemart.operators.staging import stage_orders
 from tidemart.plans.context import Run
+from tidemart.schemas import LAYER_TABLES, TABLE_KEYS
 from tidemart.session import checkpointed
 from tidemart.sources import exports, landing
 from tidemart.sources.layers import Lake
@@ -29,8 +32,8 @@ DAILY_AS_OF = dt.date(2027, 1, 9)
 RELOAD_DATE = dt.date(2026, 12, 29)
 
 
-def _lake_raw(run_lake: Lake) -> RawTables:
-    return RawTables(run_lake.spark, run_lake.root, reader=lambda name: ingest.read_raw(run_lake, name))
+def _raw_layer(run: Run, lake_root: str | None = None) -> ingest.RawLayer:
+    return ingest.RawLayer(run.lake, run.raw.by_name(), lasting=lake_root is not None)
 
 
 def landed_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,21 +50,20 @@ def parse_landed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return area.rows("orders")
 
 
-def daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_ingest(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Ingest all landed files into the raw layer by execution date; one row per entity and date loaded."""
-    run = Run(spark, data_dir, label="daily_ingest")
-    ingest.seed_raw_layer(run.lake, run.raw.by_name())
-    summary, _, _ = ingest.ingest(spark, run.lake, run.raw.landed_files, run.clock.now)
+    run = Run(spark, data_dir, label="daily_ingest", lake_root=lake_root)
+    summary, _, _ = ingest.ingest(spark, _raw_layer(run, lake_root), run.raw.landed_files, run.clock.now)
     return summary
 
 
-def rerun_execution_date(spark: SparkSession, data_dir: str, day: dt.date = RELOAD_DATE) -> DataFrame:
+def rerun_execution_date(spark: SparkSession, data_dir: str, day: dt.date = RELOAD_DATE, lake_root: str | None = None) -> DataFrame:
     """Reload one execution date of raw orders from its landed files; all other dates stay."""
-    run = Run(spark, data_dir, label="rerun_execution_date")
-    ingest.seed_raw_layer(run.lake, {"raw_orders": run.raw.orders})
+    run = Run(spark, data_dir, label="rerun_execution_date", lake_root=lake_root)
+    raw = _raw_layer(run, lake_root)
     area = ingest.Landing(spark, run.lake, run.raw.landed_files.where(F.col("entity") == "orders"))
-    ingest.load_entity(area, "orders", run.clock.now, day)
-    return ingest.read_raw(run.lake, "raw_orders")
+    ingest.load_entity(raw, area, "orders", run.clock.now, day)
+    return raw.read("raw_orders")
 
 
 def merge_staged_orders(spark: SparkSession, lake: Lake, table: str, updates: DataFrame) -> DataFrame:
@@ -140,8 +142,8 @@ def standalone_run(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return reports.row_counts(tables)
 
 
-def write_dashboard_reports(lake: Lake, marts: dict[str, DataFrame]) -> dict[str, str]:
-    """Write the four dashboard reports as JSON documents; returns their paths."""
+def write_dashboard_reports(lake: Lake, marts: dict[str, DataFrame], folder: str = "reports") -> dict[str, str]:
+    """Write the four dashboard reports as JSON documents into a folder of the lake; returns their paths."""
     daily, top, ltv = marts["mart_revenue_daily"], marts["mart_top_products"], marts["mart_customer_ltv"]
     docs = {
         "revenue": reports.recent_revenue(daily),
@@ -151,7 +153,7 @@ def write_dashboard_reports(lake: Lake, marts: dict[str, DataFrame]) -> dict[str
     }
     paths = {}
     for name, df in docs.items():
-        paths[name] = lake.path("reports", f"{name}.json")
+        paths[name] = lake.path(folder, f"{name}.json")
         exports.write_json(df.coalesce(1), paths[name])
     return paths
 
@@ -225,19 +227,28 @@ def warehouse_sync(spark: SparkSession, data_dir: str, url: str | None = None, p
     )
 
 
-def end_to_end_run(spark: SparkSession, data_dir: str, as_of=DAILY_AS_OF) -> DataFrame:
+def end_to_end_run(spark: SparkSession, data_dir: str, as_of=DAILY_AS_OF, lake_root: str | None = None) -> DataFrame:
     """The daily run: ingest landed files, rebuild staging and marts, check everything, write the reports.
 
     Output: the raw and mart check rows on the tables after the run. Every
-    step replaces what it writes, so rerunning after a stop at any step gives
-    the same tables apart from load and update timestamps.
+    step replaces what it writes, so starting again in the same lake after a stop
+    at any step gives the same tables apart from load and update timestamps.
     """
-    clock = RunClock.of(as_of)
-    seed = Run(spark, data_dir, as_of=as_of, label="end_to_end_run")
-    lake = seed.lake
-    ingest.seed_raw_layer(lake, seed.raw.by_name())
-    _, _, raw_checks = ingest.ingest(spark, lake, seed.raw.landed_files, clock.now)
-    run = Run(spark, data_dir, as_of=as_of, raw=_lake_raw(lake), lake_root=lake.root)
+    run = Run(spark, data_dir, as_of=as_of, label="end_to_end_run", lake_root=lake_root)
+    checks, _ = load_and_transform(_raw_layer(run, lake_root), run.raw.landed_files, run.clock)
+    return checks
+
+
+def load_and_transform(raw: ingest.RawLayer, landed_files: DataFrame, clock: RunClock) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """One daily run on a raw layer and its lake; returns the check rows and the marts.
+
+    Landed files and reports of a run date have their own folders, so later runs
+    in the lake keep them.
+    """
+    lake = raw.lake
+    _, _, raw_checks = ingest.ingest(lake.spark, raw, landed_files, clock.now, area=f"landing/{clock.as_of}")
+    tables = RawTables(lake.spark, lake.root, reader=raw.read)
+    run = Run(lake.spark, lake.root, as_of=clock.as_of, raw=tables, lake_root=lake.root)
     run.stage()
     marts = run.build_marts()
     mart_checks = lake.replace(
@@ -245,10 +256,69 @@ def end_to_end_run(spark: SparkSession, data_dir: str, as_of=DAILY_AS_OF) -> Dat
         "reports",
         "mart_checks",
     )
-    write_dashboard_reports(lake, marts)
-    return raw_checks.unionByName(mart_checks)
+    write_dashboard_reports(lake, marts, f"reports/{clock.as_of}")
+    return raw_checks.unionByName(mart_checks), marts
+
+
+# Time of day at which the daily run picks up what has been delivered.
+PICK_UP_HOUR = 6
+
+
+def daily_runs_one_lake(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """The daily run, day after day, on one lake; one row of figures per run.
+
+    A run picks up the deliveries that arrived before 06:00 UTC of its date. It
+    reloads only the execution dates they belong to, each from all files delivered for
+    it so far. A run's row is written last, so a start in the same lake repeats
+    the run that was stopped and skips those that were finished.
+    """
+    first = Run(spark, data_dir, label="daily_runs_one_lake", lake_root=lake_root)
+    lake = first.lake
+    raw = ingest.RawLayer(lake, first.raw.by_name(), lasting=True)
+    landed = first.raw.landed_files.withColumn(
+        "run_date", F.date_add(F.to_date(F.col("arrived_at") - F.expr(f"interval {PICK_UP_HOUR} hours")), 1)
+    ).withColumn("file_date", F.regexp_extract("file_name", landing.FILE_DATE, 1))
+    deliveries = {r.run_date: r["count"] for r in landed.groupBy("run_date").count().collect()}  # one row per day
+    for day in sorted(deliveries):
+        if lake.has("runs", day.isoformat()):
+            continue
+        new = landed.where(F.col("run_date") == F.lit(day)).select("entity", "file_date").distinct()
+        files = landed.where(F.col("run_date") <= F.lit(day)).join(new, ["entity", "file_date"], "left_semi")
+        checks, marts = load_and_transform(raw, files.select(*first.raw.landed_files.columns), RunClock.of(day))
+        kpis = reports.kpi_summary(marts["mart_revenue_daily"], marts["mart_customer_ltv"], marts["mart_top_products"])
+        counts = checks.agg(
+            F.sum(F.when(F.col("check_name") == "count_check", F.col("observed"))).alias("raw_rows"),
+            F.count_if(~F.coalesce("passed", F.lit(False))).alias("failed_checks"),
+        )
+        row = with_totals(kpis, counts).select(
+            F.lit(day).alias("run_date"),
+            F.lit(deliveries[day]).cast("bigint").alias("deliveries"),
+            "raw_rows",
+            "total_orders",
+            "total_revenue",
+            "total_customers",
+            "avg_ltv",
+            "failed_checks",
+        )
+        lake.replace(row, "runs", day.isoformat())
+    if not deliveries:
+        return spark.createDataFrame([], DAILY_RUN_COLUMNS)
+    return spark.read.schema(DAILY_RUN_COLUMNS).parquet(*[lake.path("runs", day.isoformat()) for day in sorted(deliveries)])
+
+
+DAILY_RUN_COLUMNS = (
+    "run_date date, deliveries bigint, raw_rows bigint, total_orders bigint, total_revenue decimal(38,2), "
+    "total_customers bigint, avg_ltv decimal(38,2), failed_checks bigint"
+)
 
 
+def lake_schema_check(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Columns, types, keys and nulls that a lake stores after its tables were created and filled."""
+    run = Run(spark, data_dir, label="lake_schema_check", lake_root=lake_root)
+    raw = ingest.RawLayer(run.lake, run.raw.by_name(), lasting=True)
+    run.lake.create_tables()
+    transform_run(spark, data_dir, raw=RawTables(spark, run.lake.root, reader=raw.read), lake_root=run.lake.root)
+    return quality.stored_columns({name: run.lake.read(layer, name) for name, (layer, _) in LAYER_TABLES.items()}, TABLE_KEYS)
 
 
 def landed_file_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,19 +336,19 @@ def incremental_stage_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidemart.operators.staging import restage_orders
 
     run = Run(spark, data_dir, label="incremental_stage_orders")
-    ingest.seed_raw_layer(run.lake, {"raw_orders": run.raw.orders})
-    before = run.lake.replace(stage_orders(ingest.read_raw(run.lake, "raw_orders")), "staging", "stg_orders")
+    raw = _raw_layer(run)
+    before = run.lake.replace(stage_orders(raw.read("raw_orders")), "staging", "stg_orders")
     area = ingest.Landing(spark, run.lake, run.raw.landed_files.where(F.col("entity") == "orders"))
     new_rows = checkpointed(area.rows("orders"))
     if new_rows.isEmpty():
         return before
     reloaded = new_rows.select("_execution_date").distinct()
-    old_rows = ingest.read_raw(run.lake, "raw_orders").join(reloaded, "_execution_date", "left_semi")
+    old_rows = raw.read("raw_orders").join(reloaded, "_execution_date", "left_semi")
     touched = checkpointed(
         old_rows.select(parse_id("order_id").alias("order_id")).unionByName(new_rows.select(parse_id("order_id").alias("order_id")))
     )
-    ingest.load_entity(area, "orders", run.clock.now)
-    after = ingest.read_raw(run.lake, "raw_orders")
+    ingest.load_entity(raw, area, "orders", run.clock.now)
+    after = raw.read("raw_orders")
     return run.lake.replace(restage_orders(before, after, touched), "staging", "stg_orders_incremental")
 
 

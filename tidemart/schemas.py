@@ -72,5 +72,44 @@ MONEY_COLUMNS = {
 # Texts a landed CSV file uses for a missing value.
 NULL_TOKENS = ["", "NA", "N/A", "null", "NULL"]
 
-STAGED_TABLES = ["stg_orders", "stg_customers", "stg_products", "stg_payments"]
-MART_TABLES = ["mart_revenue_daily", "mart_top_products", "mart_customer_ltv"]
+# Declared columns of the staged tables and the marts, in table order.
+STAGED_COLUMNS = {
+    "stg_orders": "order_id bigint, customer_id bigint, product_id bigint, quantity bigint, unit_price decimal(18,2), "
+    "total_amount decimal(18,2), order_date date, order_status string, shipping_address string, _loaded_at timestamp, "
+    "_execution_date date",
+    "stg_customers": "customer_id bigint, first_name string, last_name string, full_name string, email string, phone string, "
+    "address string, city string, country string, created_at date, _loaded_at timestamp, _execution_date date",
+    "stg_products": "product_id bigint, product_name string, category string, subcategory string, price decimal(18,2), "
+    "cost decimal(18,2), margin decimal(18,2), margin_pct decimal(18,2), stock_quantity bigint, supplier string, "
+    "_loaded_at timestamp, _execution_date date",
+    "stg_payments": "payment_id bigint, order_id bigint, payment_method string, payment_amount decimal(18,2), "
+    "payment_date date, payment_status string, _loaded_at timestamp, _execution_date date",
+}
+MART_COLUMNS = {
+    "mart_revenue_daily": "order_date date, total_orders bigint, total_quantity bigint, total_revenue decimal(28,2), "
+    "average_order_value decimal(28,2), _updated_at timestamp",
+    "mart_top_products": "product_id bigint, product_name string, category string, total_quantity bigint, "
+    "total_revenue decimal(28,2), order_count bigint, rank int, period_start date, period_end date, _updated_at timestamp",
+    "mart_customer_ltv": "customer_id bigint, full_name string, email string, first_order_date date, last_order_date date, "
+    "total_orders bigint, total_quantity bigint, lifetime_value decimal(28,2), average_order_value decimal(28,2), "
+    "customer_tenure_days int, _updated_at timestamp",
+}
+STAGED_TABLES = list(STAGED_COLUMNS)
+MART_TABLES = list(MART_COLUMNS)
+
+# Layer and declared columns of every table that a lake keeps.
+LAYER_TABLES = {
+    **{name: ("raw", ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)) for name, schema in RAW_SCHEMAS.items()},
+    **{name: ("staging", columns) for name, columns in STAGED_COLUMNS.items()},
+    **{name: ("mart", columns) for name, columns in MART_COLUMNS.items()},
+}
+# Primary keys. Raw tables keep every load of a record, so they have none.
+TABLE_KEYS = {
+    "stg_orders": ["order_id"],
+    "stg_customers": ["customer_id"],
+    "stg_products": ["product_id"],
+    "stg_payments": ["payment_id"],
+    "mart_revenue_daily": ["order_date"],
+    "mart_top_products": ["product_id", "period_start"],
+    "mart_customer_ltv": ["customer_id"],
+}

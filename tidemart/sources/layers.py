@@ -8,8 +8,19 @@ what an earlier step committed instead of recomputing its lineage.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemart.schemas import LAYER_TABLES
+
+
+def check_columns(df: DataFrame, name: str) -> None:
+    """Raise ``ValueError`` unless ``df`` has the declared columns and types of table ``name``, in order."""
+    declared = LAYER_TABLES[name][1]
+    found = ", ".join(f"{column} {kind}" for column, kind in df.dtypes)
+    if found != declared:
+        raise ValueError(f"{name} is declared as ({declared}), not ({found})")
+
 
 class Lake:
     """A folder holding the ``raw``, ``staging``, ``mart`` and ``reports`` layers."""
@@ -21,11 +32,37 @@ class Lake:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def has(self, layer: str, name: str) -> bool:
+        """Whether table ``name`` was written to its end, which Spark marks with a ``_SUCCESS`` file."""
+        mark = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(layer, name)}/_SUCCESS")
+        return mark.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(mark)
+
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        """Table ``name`` as stored; a declared table without any rows has its declared columns."""
+        try:
+            return self.spark.read.parquet(self.path(layer, name))
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA" or name not in LAYER_TABLES:
+                raise
+            return self.spark.read.schema(LAYER_TABLES[name][1]).parquet(self.path(layer, name))
+
+    def create_tables(self) -> None:
+        """Create the declared tables that the lake lacks, without rows; the others keep their contents."""
+        for name, (layer, columns) in LAYER_TABLES.items():
+            if not self.has(layer, name):
+                empty = self.spark.createDataFrame([], columns)
+                if layer == "raw":
+                    self.create_partitioned(empty, layer, name)
+                else:
+                    self.replace(empty, layer, name)
 
     def replace(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Overwrite table ``name`` in full and return it as read back."""
+        """Overwrite table ``name`` in full and return it as read back.
+
+        A declared table refuses other columns or types and stays as it was.
+        """
+        if name in LAYER_TABLES:
+            check_columns(df, name)
         df.write.mode("overwrite").parquet(self.path(layer, name))
         return self.read(layer, name)
 
