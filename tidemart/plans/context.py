@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemart.config import FULL, Profile, RunClock
 from tidemart.operators import marts, staging
-from tidemart.session import apply_runtime_defaults, fresh_path
+from tidemart.session import apply_runtime_defaults, concurrently, fresh_path
 from tidemart.sources.layers import Lake
 from tidemart.sources.tables import RawTables
 
@@ -105,14 +105,3 @@ class Run:
             "mart_customer_ltv": self.customer_ltv(),
         }
         return concurrently({name: (lambda n=name: self.lake.replace(plans[n], "mart", n)) for name in plans})
-
-
-def concurrently(tasks: dict) -> dict:
-    """Run independent Spark actions from driver threads and return their results by name."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    if len(tasks) <= 1:
-        return {name: task() for name, task in tasks.items()}
-    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
-        futures = {name: pool.submit(task) for name, task in tasks.items()}
-        return {name: future.result() for name, future in futures.items()}

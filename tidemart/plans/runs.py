@@ -21,7 +21,7 @@ from tidemart.operators.frames import with_totals
 from tidemart.operators.staging import stage_orders
 from tidemart.plans.context import Run
 from tidemart.schemas import LAYER_TABLES, TABLE_KEYS
-from tidemart.session import checkpointed
+from tidemart.session import checkpointed, concurrently
 from tidemart.sources import exports, landing
 from tidemart.sources.layers import Lake
 from tidemart.sources.tables import RawTables
@@ -151,10 +151,8 @@ def write_dashboard_reports(lake: Lake, marts: dict[str, DataFrame], folder: str
         "top_customers": reports.customer_leaderboard(ltv),
         "summary": reports.kpi_summary(daily, ltv, top),
     }
-    paths = {}
-    for name, df in docs.items():
-        paths[name] = lake.path(folder, f"{name}.json")
-        exports.write_json(df.coalesce(1), paths[name])
+    paths = {name: lake.path(folder, f"{name}.json") for name in docs}
+    concurrently({name: (lambda n=name: exports.write_json(docs[n].coalesce(1), paths[n])) for name in docs})
     return paths
 
 
