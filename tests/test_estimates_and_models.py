@@ -46,11 +46,15 @@ def test_heavy_hitters_meet_their_bounds(spark, sf001):
     exact = {r.product_id: r.q for r in orders.groupBy("product_id").agg(F.sum("quantity").alias("q")).collect()}
     total = sum(exact.values())
     got = {r.product_id: r.est_quantity for r in estimates.heavy_hitter_products(run.orders).collect()}
-    assert len(got) <= 20
     assert all(p in got for p, q in exact.items() if q > 0.01 * total)
     assert all(abs(est - exact[p]) <= 0.005 * total and exact[p] >= 0.005 * total for p, est in got.items())
 
 
+def test_all_heavy_products_are_returned(spark):
+    orders = spark.range(40).selectExpr("id product_id", "10L quantity", "'PAID' order_status")
+    assert estimates.heavy_hitter_products(orders).count() == 40
+
+
 def _union_find_groups(rows):
     parent = {}
 
@@ -118,3 +122,8 @@ def test_forecast_beats_flat_mean_on_last_four_weeks(spark, sf001):
     model_err = sum(abs(forecast[d] - a) for d, a in actual.items())
     flat_err = sum(abs(mean - a) for a in actual.values())
     assert model_err <= flat_err * 1.1
+
+
+def test_forecast_starts_after_the_last_load(spark, sf0001):
+    forecast = analytics.revenue_forecast(spark, sf0001)
+    assert forecast.count() == 28

@@ -11,9 +11,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tidemart.operators import ingest
 from tidemart.plans import runs
 from tidemart.plans.context import Run
 from tidemart.schemas import ENTITY_COLUMNS, INTEGER_COLUMNS, MONEY_COLUMNS, NULL_TOKENS
+from tidemart.sources.layers import Lake
 
 
 def brute_verdict(entity: str, body: str) -> tuple[str | None, int]:
@@ -86,14 +88,15 @@ def test_upsert_matches_brute_force_merge(spark, sf0001):
 
     got = runs.upsert_orders_by_date(spark, sf0001)
     run = Run(spark, sf0001)
-    existing = {r.order_id: r for r in run.orders.drop("_loaded_at").collect()}
+    existing = {r.order_id: r for r in run.orders.collect()}
     landed = runs.parse_landed_orders(spark, sf0001)
     verdicts = runs.landed_file_validation(spark, sf0001)
     latest = verdicts.groupBy("file_name").agg(F.max("arrived_at").alias("_loaded_at")).withColumnRenamed("file_name", "_source_file")
     raw = landed.join(latest, "_source_file").select(*run.raw.orders.columns)
-    updates = {r.order_id: r for r in stage_orders(raw).drop("_loaded_at").collect()}
+    updates = {r.order_id: r for r in stage_orders(raw).collect()}
     merged = dict(existing)
     merged.update(updates)
+    assert got.columns == run.orders.columns
     assert got.count() == len(merged)
     assert {r.order_id: tuple(r) for r in got.collect()} == {k: tuple(v[c] for c in got.columns) for k, v in merged.items()}
 
@@ -269,3 +272,30 @@ def test_stream_lists_odd_files(spark, tmp_path):
     stream.run()
     assert {r._source_file for r in stream.rows().collect()} == {n for n, v in ODD_DELIVERIES.items() if v[1] is None}
     assert sorted(r.reason for r in stream.rejects().collect()) == ["bad_value", "field_count", "missing_column"]
+
+
+def test_names_cannot_leave_the_quarantine_and_money_must_fit(spark, tmp_path):
+    """Made-up deliveries: names with folders in them, and a price that the raw table can't hold."""
+    header = ",".join(f.name for f in ENTITY_COLUMNS["products"])
+    price = "1,Cup,,,{},1,5,\n".format
+    at = dt.datetime(2026, 1, 3, tzinfo=dt.timezone.utc)
+    files = [
+        ("a/b.csv", "products", at, "price\n1\n"),
+        ("../../c.csv", "products", at, "price\n1\n"),
+        ("products_2026-01-03_a.csv", "products", at, f"{header}\n{price('9' * 17)}"),
+        ("products_2026-01-03_b.csv", "products", at, f"{header}\n{price('9' * 16)}"),
+    ]
+    landed = spark.createDataFrame(files, "file_name string, entity string, arrived_at timestamp, body string")
+    area = ingest.Landing(spark, Lake(spark, str(tmp_path / "lake")), landed)
+    assert {r.file_name[-7:]: r.reason for r in area.verdicts.collect()} == {
+        "a/b.csv": "missing_column", "./c.csv": "missing_column", "3_a.csv": "bad_value", "3_b.csv": None,
+    }
+    stored = {r.file_name: r.path for r in area.quarantined.collect()}
+    assert len(stored) == 3 and all(p.startswith(str(tmp_path / "lake" / "landing" / "quarantine")) and ".." not in p for p in stored.values())
+
+
+def test_every_writer_refuses_undeclared_columns(spark, tmp_path):
+    lake, wrong = Lake(spark, str(tmp_path)), spark.range(3).selectExpr("id order_id", "current_date() _execution_date")
+    for write in (lake.replace, lake.append, lake.create_partitioned, lake.overwrite_partitions):
+        with pytest.raises(ValueError, match="stg_orders is declared"):
+            write(wrong, "staging", "stg_orders")

@@ -44,8 +44,8 @@ def order_value_quantiles(staged_orders: DataFrame, accuracy: int = 10000, profi
     )
 
 
-def heavy_hitter_products(staged_orders: DataFrame, k: int = 20, floor: float = 0.005, profile: Profile = FULL) -> DataFrame:
-    """Up to ``k`` products by units sold, each holding at least ``floor`` of all units.
+def heavy_hitter_products(staged_orders: DataFrame, floor: float = 0.005, profile: Profile = FULL) -> DataFrame:
+    """All products that hold at least ``floor`` of all units sold, so at most ``1 / floor`` of them.
 
     Units are summed per product with map-side combining, so the shuffle
     carries at most one row per product and map task; the sums are exact.
@@ -53,9 +53,8 @@ def heavy_hitter_products(staged_orders: DataFrame, k: int = 20, floor: float =
     orders = revenue_orders(staged_orders, profile).where(F.col("product_id").isNotNull())
     per = orders.groupBy("product_id").agg(F.sum("quantity").alias("est_quantity"))
     total = per.agg(F.sum("est_quantity").alias("all_units"))
-    top = per.orderBy(F.col("est_quantity").desc_nulls_last(), "product_id").limit(k)
     return (
-        with_totals(top, total)
+        with_totals(per, total)
         .where(F.col("est_quantity") >= F.col("all_units") * F.lit(floor))
         .select("product_id", F.col("est_quantity").cast("bigint"))
     )

@@ -39,7 +39,7 @@ def _raw_layer(run: Run, lake_root: str | None = None) -> ingest.RawLayer:
 def landed_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict and reason for every landed delivery; invalid files are copied to a quarantine folder."""
     run = Run(spark, data_dir, label="landed_file_validation")
-    area = ingest.Landing(spark, run.lake, run.raw.landed_files)
+    area = ingest.Landing(spark, run.lake, run.raw.landed_files, keep_records=False)
     return area.verdicts.select("file_name", "arrived_at", "entity", "valid", "reason", "records")
 
 
@@ -102,14 +102,16 @@ def merge_staged_orders(spark: SparkSession, lake: Lake, table: str, updates: Da
 
 
 def upsert_orders_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge orders staged from the valid landed order files into staged orders, date partition by date."""
+    """Merge orders staged from the valid landed order files into staged orders, date partition by date.
+
+    An updated order's ``_loaded_at`` is the time at which its file arrived.
+    """
     run = Run(spark, data_dir, label="upsert_orders_by_date")
-    columns = [c for c in run.orders.columns if c != "_loaded_at"]
-    run.lake.create_partitioned(run.orders.select(*columns).hint("rebalance", "_execution_date"), "staging", "stg_orders")
+    run.lake.create_partitioned(run.orders.hint("rebalance", "_execution_date"), "staging", "stg_orders")
     area = ingest.Landing(spark, run.lake, run.raw.landed_files.where(F.col("entity") == "orders"))
     arrivals = area.loadable("orders").select(F.col("file_name").alias("_source_file"), F.col("arrived_at").alias("_loaded_at"))
     raw_rows = area.rows("orders").join(arrivals, "_source_file")
-    updates = stage_orders(raw_rows.select(*ingest.raw_columns("raw_orders"))).select(*columns)
+    updates = stage_orders(raw_rows.select(*ingest.raw_columns("raw_orders")))
     return merge_staged_orders(spark, run.lake, "stg_orders", updates)
 
 

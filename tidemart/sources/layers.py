@@ -32,6 +32,11 @@ class Lake:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    @staticmethod
+    def _check(df: DataFrame, name: str) -> None:
+        if name in LAYER_TABLES:
+            check_columns(df, name)
+
     def has(self, layer: str, name: str) -> bool:
         """Whether table ``name`` was written to its end, which Spark marks with a ``_SUCCESS`` file."""
         mark = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(layer, name)}/_SUCCESS")
@@ -61,13 +66,13 @@ class Lake:
 
         A declared table refuses other columns or types and stays as it was.
         """
-        if name in LAYER_TABLES:
-            check_columns(df, name)
+        self._check(df, name)
         df.write.mode("overwrite").parquet(self.path(layer, name))
         return self.read(layer, name)
 
     def overwrite_partitions(self, df: DataFrame, layer: str, name: str, column: str = "_execution_date") -> DataFrame:
         """Replace only the ``column`` partitions present in ``df``; all others stay."""
+        self._check(df, name)
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -78,6 +83,7 @@ class Lake:
 
     def create_partitioned(self, df: DataFrame, layer: str, name: str, column: str = "_execution_date") -> DataFrame:
         """Write table ``name`` in full, partitioned by ``column`` (replacing any earlier table)."""
+        self._check(df, name)
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
@@ -87,6 +93,8 @@ class Lake:
         return self.read(layer, name)
 
     def append(self, df: DataFrame, layer: str, name: str, column: str | None = None) -> DataFrame:
+        """Add the rows of ``df`` to table ``name``."""
+        self._check(df, name)
         writer = df.write.mode("append")
         if column:
             writer = writer.partitionBy(column)

@@ -40,7 +40,7 @@ class OrderFileStream:
     def _process(self, files: DataFrame, batch_id: int) -> None:
         manifest = self.spark.read.parquet(f"{self.root}/manifest")
         records = checkpointed(landing.with_delivery(files.mapInPandas(landing.tokenise_files, landing.RECORD_SCHEMA), manifest))
-        verdicts = landing.validate_records(records, "orders")
+        verdicts = landing.validate_records(records)
         valid = verdicts.where("valid").select("path")
         rows = landing.bind_entity(records.join(valid, "path", "left_semi"), "orders")
         rows.write.mode("overwrite").parquet(f"{self.rows_path}/batch={batch_id}")
