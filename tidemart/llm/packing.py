@@ -14,8 +14,6 @@ its sources were due up to there, less those already packed.
 from __future__ import annotations
 
 import math
-import os
-import re
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -23,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemart.llm.word_tokens import ID_TYPE, encoded_parts, vocabulary_file, word_encoder
 from tidemart.session import fresh_path
 from tidemart.sources.tables import read_table
 
@@ -30,83 +29,12 @@ SEQUENCE_TOKENS = 4096
 # The least piece to cut from a document that goes on.
 GRAIN = 128
 LANE_TOKENS = 1 << 20
-CACHED_WORDS = 400_000
 END_ID = 2
-# Stored ids take two bytes: the vocabulary has 49,408 entries.
-ID_TYPE = "<u2"
 
 PIECES = "doc_id bigint, source string, start bigint, length bigint, doc_tokens bigint, ids binary"
 PLACED = "doc_id bigint, source string, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
-def vocabulary_file(folder: str | None = None) -> str:
-    """The word-level vocabulary in ``folder`` (default: the folder named by TOKENIZER_DIR)."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
-        return f.read()
-
-
-# Words of Latin letters and ASCII signs, and their parts after lower-casing: how the vocabulary's
-# tokenizer splits a text. The capital dotted I is left out, since its small form has two characters.
-LATIN = re.compile("[!-~\u00c0-\u012f\u0131-\u024f]+")
-PART = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_]+|\d|(?:\W|_)+")
-
-
-def _byte_letters() -> dict[int, int]:
-    """The letters by which the vocabulary names bytes: printable ones name themselves, others follow from 256."""
-    printable = {*range(ord("!"), ord("~") + 1), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    return {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in printable)}
-
-
-class WordEncoder:
-    """Token ids of texts as bytes, with each word between blanks encoded once.
-
-    The vocabulary drops white space and never joins what it separates, so the
-    ids of a text are those of its blank-separated words in a row. Latin words
-    are split here and looked up by part; others take the tokenizer's full way.
-    """
-
-    letters = _byte_letters()
-
-    def __init__(self, vocabulary: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
-        self.merge = self.tokenizer.model.tokenize
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-
-    def _part(self, part: str) -> bytes:
-        if part not in self.parts:
-            spelled = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
-            self.parts[part] = np.array([t.id for t in self.merge(spelled)], ID_TYPE).tobytes()
-        return self.parts[part]
-
-    def _word(self, word: str) -> bytes:
-        if LATIN.fullmatch(word):
-            return b"".join(map(self._part, PART.findall(word.lower())))
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, ID_TYPE).tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.words) > CACHED_WORDS:
-            self.words, self.parts = {}, {}
-        self.words.update((w, self._word(w)) for w in set().union(*split).difference(self.words))
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
-
-
-def _in_batches(texts: pd.Series, chars: int = 1 << 20) -> Iterator[slice]:
-    """Slices of ``texts`` of about ``chars`` characters each."""
-    start, size = 0, 0
-    for i, t in enumerate(texts):
-        size += len(t)
-        if size >= chars:
-            yield slice(start, i + 1)
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield slice(start, len(texts))
-
-
 def token_pieces(docs: DataFrame, key: Column, text: Column, source: Column, end_id: int, piece: int, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's ids in pieces of at most ``piece`` tokens, with their place in its source.
 
@@ -118,16 +46,12 @@ def token_pieces(docs: DataFrame, key: Column, text: Column, source: Column, end
     def encoded(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        encoder = WordEncoder(vocabulary.value)
-        width, end = np.dtype(ID_TYPE).itemsize, np.array([end_id], ID_TYPE).tobytes()
+        encoder, width = word_encoder(vocabulary.value), np.dtype(ID_TYPE).itemsize
         task, seen = TaskContext.get().partitionId(), {}
         for frame in frames:
-            frame = frame.assign(text=frame["text"].fillna(""))
-            for part in _in_batches(frame["text"]):
+            for some, encoded_texts in encoded_parts(frame, encoder, end_id):
                 rows = []
-                some = frame.iloc[part]
-                for doc, name, ids in zip(some["doc_id"], some["source"], encoder.encode(list(some["text"]))):
-                    ids += end
+                for doc, name, ids in zip(some["doc_id"], some["source"], encoded_texts):
                     total = len(ids) // width
                     before = seen.get(name, 0)
                     seen[name] = before + total
