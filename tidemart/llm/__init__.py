@@ -12,5 +12,8 @@ applies it to the tables of a data folder:
 * ``resharding``   - rows moved between shards at the least cost in bytes.
 * ``chat``         - conversations formatted for training with a loss mask.
 * ``url_rules``    - web addresses judged by nested allow and block rules.
+* ``sequence_fitting`` - whole documents packed into as few sequences as possible.
+* ``collocations`` - phrases whose words stand together oftener than by chance.
+* ``hard_negatives`` - rows of another label that score nearly as high as a positive.
 * ``vector_search``- exact inner-product search over an impact-ordered index.
 """
