@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemart.llm.byte_bpe import squeezed, unsqueezed
 from tidemart.session import checkpointed, fresh_path
 from tidemart.sources.tables import read_table
 
@@ -48,6 +49,19 @@ FOUND = "block bigint, keys binary, phrases binary, id bigint, lang string, word
 FOUND_COLUMNS = [c.split()[0] for c in FOUND.split(", ")]
 
 
+def _sorted_keys(keys: np.ndarray) -> bytes:
+    """Ascending keys by their differences, which take less space."""
+    return squeezed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unsqueezed(data, "<u8"), dtype="<u8")
+
+
+def _joined(parts: pd.Series, kind: str) -> np.ndarray:
+    return np.concatenate([unsqueezed(x, kind) for x in parts])
+
+
 class _Numbers(dict):
     """Numbers of words in the order of their first appearance."""
 
@@ -69,7 +83,7 @@ def word_blocks(texts: DataFrame, block_words: int) -> DataFrame:
             numbers, words = np.concatenate(parts.pop(lang)), known.pop(lang)
             del sizes[lang], words[END]
             counts = np.bincount(numbers[numbers != NONE], minlength=len(words)).astype("<i8")
-            row = (block, lang, numbers.tobytes(), b"\n".join(words), counts.tobytes(), int(counts.sum()), len(words))
+            row = (block, lang, squeezed(numbers), b"\n".join(words), squeezed(counts), int(counts.sum()), len(words))
             block += 1
             return pd.DataFrame([row], columns=[c.split()[0] for c in WORD_BLOCKS.split(", ")])
 
@@ -103,6 +117,11 @@ def _found(phrases: dict, blocks: list[tuple]) -> pd.DataFrame:
     return rows.where(rows.notna(), None)
 
 
+def _id(rows: pd.DataFrame, number, bins: int):
+    """Number of a bin's phrase among those of all bins, kept small so that it takes little space."""
+    return number * bins + int(rows["bin"].iloc[0])
+
+
 def frequent_words(blocks: DataFrame, least: int, bins: int) -> DataFrame:
     """Words found ``least`` times or more in all blocks of their language."""
 
@@ -110,23 +129,22 @@ def frequent_words(blocks: DataFrame, least: int, bins: int) -> DataFrame:
         for frame in frames:
             for b in frame.itertuples():
                 words = b.words.split(b"\n") if b.n_distinct else []
-                counts, rows = np.frombuffer(b.counts, "<i8"), []
+                counts, rows = unsqueezed(b.counts, "<i8"), []
                 for at, places in _by_bin(np.fromiter((zlib.crc32(w) % bins for w in words), "i8", len(words))):
-                    rows.append((at, b.lang, b.block, places.astype("<u8").tobytes(), b"\n".join([words[i] for i in places]), counts[places].tobytes()))
+                    rows.append((at, b.lang, b.block, _sorted_keys(places.astype("<u8")), b"\n".join([words[i] for i in places]), squeezed(counts[places])))
                 yield pd.DataFrame(rows, columns=[c.split()[0] for c in SENT_WORDS.split(", ")])
 
     def counted(rows: pd.DataFrame) -> pd.DataFrame:
         total, ids = defaultdict(int), {}
         for lang, words, counts in zip(rows["lang"], rows["words"], rows["counts"]):
-            for w, n in zip(words.split(b"\n"), np.frombuffer(counts, "<i8").tolist()):
+            for w, n in zip(words.split(b"\n"), unsqueezed(counts, "<i8").tolist()):
                 total[lang, w] += n
-        first = int(rows["bin"].iloc[0]) << 32
-        ids = {w: first + i for i, w in enumerate(w for w, n in total.items() if n >= least)}
+        ids = {w: _id(rows, i, bins) for i, w in enumerate(w for w, n in total.items() if n >= least)}
         told = []
         for lang, block, keys, words in zip(rows["lang"], rows["block"], rows["keys"], rows["words"]):
             known = [ids.get((lang, w), -1) for w in words.split(b"\n")]
             new = np.array(known, "<i8")
-            told.append((block, np.frombuffer(keys, "<u8")[new >= 0].tobytes(), new[new >= 0].tobytes()))
+            told.append((block, _sorted_keys(_keys(keys)[new >= 0]), squeezed(new[new >= 0])))
         frequent = {"id": list(ids.values()), "lang": [w[0] for w in ids], "word": [w[1].decode() for w in ids], "f": [total[w] for w in ids]}
         return _found(frequent, told)
 
@@ -145,32 +163,31 @@ def frequent_pairs(blocks: DataFrame, least: int, bins: int) -> DataFrame:
     def sent(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for b in frame.itertuples():
-                keys, both = _pairs(np.frombuffer(b.numbers, "<u4"))
+                keys, both = _pairs(unsqueezed(b.numbers, "<u4"))
                 keys, counts = np.unique(keys[both], return_counts=True)
-                ids = np.frombuffer(b.phrases, "<i8")
+                ids = unsqueezed(b.phrases, "<i8")
                 left, right = ids[(keys >> np.uint64(32)).astype(np.int64)], ids[(keys & np.uint64(NONE)).astype(np.int64)]
                 mixed = (left.astype("u8") * np.uint64(0x9E3779B97F4A7C15) + right.astype("u8")) * np.uint64(0xD6E8FEB86659FD93)
                 at = ((mixed >> np.uint64(33)) % np.uint64(bins)).astype(np.int64)
-                rows = [(i, b.block, keys[p].tobytes(), left[p].tobytes(), right[p].tobytes(), counts[p].astype("<u4").tobytes()) for i, p in _by_bin(at)]
+                rows = [(i, b.block, _sorted_keys(keys[p]), *map(squeezed, (left[p], right[p], counts[p]))) for i, p in _by_bin(at)]
                 yield pd.DataFrame(rows, columns=[c.split()[0] for c in SENT_PAIRS.split(", ")])
 
     def counted(rows: pd.DataFrame) -> pd.DataFrame:
-        left, right = (np.frombuffer(b"".join(rows[c]), "<i8") for c in ("lefts", "rights"))
-        counts = np.frombuffer(b"".join(rows["counts"]), "<u4").astype(np.int64)
+        left, right, counts = (_joined(rows[c], "<i8") for c in ("lefts", "rights", "counts"))
         order = np.lexsort((right, left))
         new = np.concatenate([[True], (np.diff(left[order]) != 0) | (np.diff(right[order]) != 0)])
         starts = np.flatnonzero(new)
         total = np.add.reduceat(counts[order], starts)
-        ids = np.where(total >= least, (int(rows["bin"].iloc[0]) << 32) + np.arange(len(total)), -1)
+        ids = np.where(total >= least, _id(rows, np.arange(len(total)), bins), -1)
         own = np.empty(len(order), np.int64)
         own[order] = ids[np.cumsum(new) - 1]
         told, at = [], 0
         for block, keys in zip(rows["block"], rows["keys"]):
-            keys = np.frombuffer(keys, "<u8")
+            keys = _keys(keys)
             mine = own[at : at + len(keys)]
             at += len(keys)
             if (mine >= 0).any():
-                told.append((block, keys[mine >= 0].tobytes(), mine[mine >= 0].tobytes()))
+                told.append((block, _sorted_keys(keys[mine >= 0]), squeezed(mine[mine >= 0])))
         some = ids >= 0
         first = order[starts[some]]
         return _found({"id": ids[some], "left_id": left[first], "right_id": right[first], "f": total[some]}, told)
@@ -184,8 +201,8 @@ def renumbered(blocks: DataFrame, found: DataFrame, words: bool) -> DataFrame:
     def merged(block: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
         if block.empty or told.empty:
             return pd.DataFrame({"block": [], "numbers": [], "phrases": [], "size": []})
-        numbers = np.frombuffer(block["numbers"].iloc[0], "<u4")
-        keys, phrases = np.frombuffer(b"".join(told["keys"]), "<u8"), np.frombuffer(b"".join(told["phrases"]), "<i8")
+        numbers = unsqueezed(block["numbers"].iloc[0], "<u4")
+        keys, phrases = np.concatenate([_keys(x) for x in told["keys"]]), _joined(told["phrases"], "<i8")
         order = np.argsort(keys)
         keys, phrases = keys[order], phrases[order]
         if not len(keys):
@@ -194,7 +211,7 @@ def renumbered(blocks: DataFrame, found: DataFrame, words: bool) -> DataFrame:
         at = np.minimum(np.searchsorted(keys, sought), len(keys) - 1)
         new = np.where(both & (keys[at] == sought), at, NONE).astype("<u4")
         new = new[(new != NONE) | (np.concatenate([[NONE], new[:-1]]) != NONE)]  # one mark where several would stand
-        return pd.DataFrame({"block": [block["block"].iloc[0]], "numbers": [new.tobytes()], "phrases": [phrases.tobytes()], "size": [len(new)]})
+        return pd.DataFrame({"block": [block["block"].iloc[0]], "numbers": [squeezed(new)], "phrases": [squeezed(phrases)], "size": [len(new)]})
 
     told = found.where("block is not null").select("block", "keys", "phrases")
     return blocks.select("block", "numbers").groupBy("block").cogroup(told.groupBy("block")).applyInPandas(merged, BLOCKS)
