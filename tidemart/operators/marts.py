@@ -37,9 +37,13 @@ def build_revenue_daily(staged_orders: DataFrame, clock: RunClock, profile: Prof
             F.sum("quantity").alias("total_quantity"),
             F.sum("total_amount").cast(MONEY_SUM).alias("total_revenue"),
         )
-        .withColumn("average_order_value", per_unit("total_revenue", "total_orders"))
     )
-    return _stamp(daily, clock)
+    return revenue_rows(daily, clock)
+
+
+def revenue_rows(per_day: DataFrame, clock: RunClock) -> DataFrame:
+    """Rows of ``mart_revenue_daily`` from the orders, quantity and revenue of each order date."""
+    return _stamp(per_day.withColumn("average_order_value", per_unit("total_revenue", "total_orders")), clock)
 
 
 def product_revenue(staged_orders: DataFrame, staged_products: DataFrame, profile: Profile = FULL) -> DataFrame:
@@ -84,12 +88,16 @@ def build_top_products(
     label the mart. By default they are labels only and all history counts;
     ``period_only`` counts just the orders dated inside the period.
     """
-    start = clock.as_of - dt.timedelta(days=7)
     orders = staged_orders
     if period_only:
-        orders = orders.where(F.col("order_date").between(F.lit(start), F.lit(clock.as_of)))
-    ranked = rank_by_revenue(product_revenue(orders, staged_products, profile), profile.top_products)
-    mart = ranked.select(
+        orders = orders.where(F.col("order_date").between(F.lit(clock.as_of - dt.timedelta(days=7)), F.lit(clock.as_of)))
+    return top_product_rows(product_revenue(orders, staged_products, profile), clock, profile)
+
+
+def top_product_rows(per_product: DataFrame, clock: RunClock, profile: Profile = FULL) -> DataFrame:
+    """Rows of ``mart_top_products`` from the revenue of every known product."""
+    start = clock.as_of - dt.timedelta(days=7)
+    mart = rank_by_revenue(per_product, profile.top_products).select(
         "product_id",
         "product_name",
         "category",
@@ -122,6 +130,11 @@ def build_customer_ltv(
             F.sum("total_amount").cast(MONEY_SUM).alias("lifetime_value"),
         )
     )
+    return customer_rows(per_customer, staged_customers, clock)
+
+
+def customer_rows(per_customer: DataFrame, staged_customers: DataFrame, clock: RunClock) -> DataFrame:
+    """Rows of ``mart_customer_ltv`` from the order history of each customer."""
     people = staged_customers.select("customer_id", "full_name", "email")
     mart = per_customer.join(people, "customer_id", "inner").select(
         "customer_id",

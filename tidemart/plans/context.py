@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemart.config import FULL, Profile, RunClock
 from tidemart.operators import marts, staging
+from tidemart.schemas import STAGED_TABLES
 from tidemart.session import apply_runtime_defaults, concurrently, fresh_path
 from tidemart.sources.layers import Lake
 from tidemart.sources.tables import RawTables
@@ -84,6 +85,10 @@ class Run:
         written = concurrently({name: (lambda n=name: self.lake.replace(plans[n], "staging", n)) for name in names})
         self._staged.update(written)
 
+    def use_staged(self) -> None:
+        """Read the staged tables that the lake already holds."""
+        self._staged = {name: self.lake.read("staging", name) for name in STAGED_TABLES}
+
     # Marts, as plans over the current staged frames.
     def revenue_daily(self) -> DataFrame:
         return marts.build_revenue_daily(self.orders, self.clock, self.profile)

@@ -19,8 +19,9 @@ from tidemart.config import BASIC, RunClock
 from tidemart.operators import ingest, quality, reports
 from tidemart.operators.frames import with_totals
 from tidemart.operators.staging import stage_orders
+from tidemart.plans import refresh
 from tidemart.plans.context import Run
-from tidemart.schemas import LAYER_TABLES, TABLE_KEYS
+from tidemart.schemas import LAYER_TABLES, MART_TABLES, TABLE_KEYS
 from tidemart.session import checkpointed, concurrently
 from tidemart.sources import exports, landing
 from tidemart.sources.layers import Lake
@@ -66,41 +67,6 @@ def rerun_execution_date(spark: SparkSession, data_dir: str, day: dt.date = RELO
     return raw.read("raw_orders")
 
 
-def merge_staged_orders(spark: SparkSession, lake: Lake, table: str, updates: DataFrame) -> DataFrame:
-    """Merge staged ``updates`` into staged orders at ``lake``/staging/``table`` by order id.
-
-    Only the execution-date partitions that gain or lose rows are rewritten:
-    the merged rows of those dates are staged in a scratch table first (the
-    rewrite reads the data it replaces), then overwrite their partitions;
-    partitions whose rows all moved elsewhere are emptied, not left stale.
-    """
-    existing = lake.read("staging", table)
-    columns = existing.columns
-    updates = lake.replace(updates.select(*columns), "scratch", f"{table}_updates_{uuid.uuid4().hex[:8]}")
-    moved = existing.join(updates.select("order_id"), "order_id", "left_semi")
-    touched = moved.select("_execution_date").union(updates.select("_execution_date")).distinct()
-    touched_dates = {r._execution_date for r in touched.collect()}
-    kept = existing.join(updates.select("order_id"), "order_id", "left_anti").join(touched, "_execution_date", "left_semi")
-    merged = lake.replace(kept.select(*columns).unionByName(updates), "scratch", f"{table}_merge_{uuid.uuid4().hex[:8]}")
-    filled = {r._execution_date for r in merged.select("_execution_date").distinct().collect()}
-    lake.overwrite_partitions(merged.hint("rebalance", "_execution_date"), "staging", table)
-    emptied = sorted(touched_dates - filled, key=lambda d: (d is None, d))
-    if emptied:
-        name = f"tidemart_staged_{uuid.uuid4().hex[:8]}"
-        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in existing.schema.fields if f.name != "_execution_date")
-        spark.sql(
-            f"CREATE TABLE {name} ({schema}, `_execution_date` date) USING parquet "
-            f"PARTITIONED BY (_execution_date) LOCATION '{lake.path('staging', table)}'"
-        )
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        empty_select = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in existing.schema.fields if f.name != "_execution_date")
-        for day in emptied:
-            label = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (_execution_date = '{label}') SELECT {empty_select} WHERE false")
-        spark.sql(f"DROP TABLE {name}")
-    return lake.read("staging", table).select(*columns)
-
-
 def upsert_orders_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge orders staged from the valid landed order files into staged orders, date partition by date.
 
@@ -112,7 +78,8 @@ def upsert_orders_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = area.loadable("orders").select(F.col("file_name").alias("_source_file"), F.col("arrived_at").alias("_loaded_at"))
     raw_rows = area.rows("orders").join(arrivals, "_source_file")
     updates = stage_orders(raw_rows.select(*ingest.raw_columns("raw_orders")))
-    return merge_staged_orders(spark, run.lake, "stg_orders", updates)
+    updates = checkpointed(updates)
+    return run.lake.merge(updates, updates, "staging", "stg_orders", ["order_id"])
 
 
 def transform_run(spark: SparkSession, data_dir: str, as_of=None, raw: RawTables | None = None, lake_root: str | None = None, raise_on_failure: bool = False) -> DataFrame:
@@ -269,8 +236,9 @@ def daily_runs_one_lake(spark: SparkSession, data_dir: str, lake_root: str | Non
 
     A run picks up the deliveries that arrived before 06:00 UTC of its date. It
     reloads only the execution dates they belong to, each from all files delivered for
-    it so far. A run's row is written last, so a start in the same lake repeats
-    the run that was stopped and skips those that were finished.
+    it so far, and updates staged tables and marts from what these change. A run's
+    row is written last, so a start in the same lake goes on with the run that was
+    stopped and skips those that were finished.
     """
     first = Run(spark, data_dir, label="daily_runs_one_lake", lake_root=lake_root)
     lake = first.lake
@@ -279,12 +247,15 @@ def daily_runs_one_lake(spark: SparkSession, data_dir: str, lake_root: str | Non
         "run_date", F.date_add(F.to_date(F.col("arrived_at") - F.expr(f"interval {PICK_UP_HOUR} hours")), 1)
     ).withColumn("file_date", F.regexp_extract("file_name", landing.FILE_DATE, 1))
     deliveries = {r.run_date: r["count"] for r in landed.groupBy("run_date").count().collect()}  # one row per day
+    refresh.prepare(raw, first.clock)
     for day in sorted(deliveries):
         if lake.has("runs", day.isoformat()):
             continue
         new = landed.where(F.col("run_date") == F.lit(day)).select("entity", "file_date").distinct()
         files = landed.where(F.col("run_date") <= F.lit(day)).join(new, ["entity", "file_date"], "left_semi")
-        checks, marts = load_and_transform(raw, files.select(*first.raw.landed_files.columns), RunClock.of(day))
+        _, checks = refresh.load_and_refresh(raw, files.select(*first.raw.landed_files.columns), RunClock.of(day), day.isoformat())
+        marts = {name: lake.read("mart", name) for name in MART_TABLES}
+        write_dashboard_reports(lake, marts, f"reports/{day}")
         kpis = reports.kpi_summary(marts["mart_revenue_daily"], marts["mart_customer_ltv"], marts["mart_top_products"])
         counts = checks.agg(
             F.sum(F.when(F.col("check_name") == "count_check", F.col("observed"))).alias("raw_rows"),

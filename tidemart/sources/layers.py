@@ -8,12 +8,21 @@ what an earlier step committed instead of recomputing its lineage.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemart.schemas import LAYER_TABLES
 
 
+# Tables that are kept up to date in place may be stored by the month of their rows' dates. Readers don't see it.
+MONTH = "_month"
+
+
 def check_columns(df: DataFrame, name: str) -> None:
     """Raise ``ValueError`` unless ``df`` has the declared columns and types of table ``name``, in order."""
     declared = LAYER_TABLES[name][1]
@@ -35,7 +44,7 @@ class Lake:
     @staticmethod
     def _check(df: DataFrame, name: str) -> None:
         if name in LAYER_TABLES:
-            check_columns(df, name)
+            check_columns(df.drop(MONTH), name)
 
     def has(self, layer: str, name: str) -> bool:
         """Whether table ``name`` was written to its end, which Spark marks with a ``_SUCCESS`` file."""
@@ -45,7 +54,7 @@ class Lake:
     def read(self, layer: str, name: str) -> DataFrame:
         """Table ``name`` as stored; a declared table without any rows has its declared columns."""
         try:
-            return self.spark.read.parquet(self.path(layer, name))
+            return self.spark.read.parquet(self.path(layer, name)).drop(MONTH)
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA" or name not in LAYER_TABLES:
                 raise
@@ -70,8 +79,11 @@ class Lake:
         df.write.mode("overwrite").parquet(self.path(layer, name))
         return self.read(layer, name)
 
-    def overwrite_partitions(self, df: DataFrame, layer: str, name: str, column: str = "_execution_date") -> DataFrame:
-        """Replace only the ``column`` partitions present in ``df``; all others stay."""
+    def overwrite_partitions(self, df: DataFrame, layer: str, name: str, column: str = "_execution_date") -> None:
+        """Replace only the ``column`` partitions present in ``df``; all others stay.
+
+        Nothing is read back, since that lists the folders of all dates.
+        """
         self._check(df, name)
         (
             df.write.mode("overwrite")
@@ -79,7 +91,6 @@ class Lake:
             .partitionBy(column)
             .parquet(self.path(layer, name))
         )
-        return self.read(layer, name)
 
     def create_partitioned(self, df: DataFrame, layer: str, name: str, column: str = "_execution_date") -> DataFrame:
         """Write table ``name`` in full, partitioned by ``column`` (replacing any earlier table)."""
@@ -100,3 +111,49 @@ class Lake:
             writer = writer.partitionBy(column)
         writer.parquet(self.path(layer, name))
         return self.read(layer, name)
+
+    def merge(self, keys: DataFrame, rows: DataFrame, layer: str, name: str, on: Sequence[str], column: str = "_execution_date") -> DataFrame:
+        """Replace the rows of table ``name`` with the given ``keys`` by ``rows``, partition by partition.
+
+        Only the ``column`` partitions (dates) that gain or lose rows are rewritten.
+        Their merged rows are staged first, since the rewrite reads the data it
+        replaces. A partition whose rows all moved elsewhere is emptied, not left
+        stale. Null keys match null keys. Doing it again changes nothing.
+        """
+        existing, scratch = self.spark.read.parquet(self.path(layer, name)), f"{name}_{uuid.uuid4().hex[:8]}"
+        columns, other = existing.columns, keys.select(*[F.col(c).alias(f"_{c}") for c in on])
+        same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in on])
+
+        def stored(df: DataFrame, label: str) -> DataFrame:
+            path = self.path("scratch", f"{scratch}_{label}")
+            df.write.parquet(path)
+            return self.spark.read.parquet(path)
+
+        rows = stored(rows.select(*columns), "rows")
+        touched = existing.join(other, same, "left_semi").select(column).union(rows.select(column)).distinct()
+        dates = [r[0] for r in touched.collect()]  # one per day at most
+        if not dates:
+            return self.read(layer, name)
+        inside = F.col(column).isin(*[d for d in dates if d is not None])
+        if None in dates:
+            inside = inside | F.col(column).isNull()
+        merged = existing.where(inside).join(other, same, "left_anti").unionByName(rows)
+        merged = stored(merged, "merged")
+        filled = {r[0] for r in merged.select(column).distinct().collect()}
+        if filled:
+            self.overwrite_partitions(merged.hint("rebalance", column), layer, name, column)
+        self._empty_partitions([d for d in dates if d not in filled], layer, name, column)
+        return self.read(layer, name)
+
+    def _empty_partitions(self, dates: list, layer: str, name: str, column: str) -> None:
+        if not dates:
+            return
+        fields = [(f.name, f.dataType.simpleString()) for f in self.spark.read.parquet(self.path(layer, name)).schema.fields if f.name != column]
+        table = f"tidemart_{name}_{uuid.uuid4().hex[:8]}"
+        declared, nothing = ", ".join(f"`{c}` {t}" for c, t in fields), ", ".join(f"CAST(NULL AS {t}) AS `{c}`" for c, t in fields)
+        self.spark.sql(f"CREATE TABLE {table} ({declared}, `{column}` date) USING parquet PARTITIONED BY ({column}) LOCATION '{self.path(layer, name)}'")
+        self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        for day in dates:
+            label = "NULL" if day is None else f"'{day.isoformat()}'"
+            self.spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({column} = {label}) SELECT {nothing} WHERE false")
+        self.spark.sql(f"DROP TABLE {table}")
