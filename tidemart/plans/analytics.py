@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.operators import analytics, audits, baskets, customers, estimates, identity, marts, payments, pricing, restatements
+from tidemart.operators import analytics, audits, baskets, buyers, cube, customers, estimates, identity, marts, outages, payments, pricing, restatements
 from tidemart.plans.context import Run
 from tidemart.session import checkpointed
 
@@ -260,3 +260,20 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the daily revenue mart reported after each load, to explain figures in past reports."""
     return restatements.revenue_as_reported(Run(spark, data_dir).raw.orders)
+
+
+def payment_outages(spark: SparkSession, data_dir: str, min_orders: int = 5) -> DataFrame:
+    """Periods in which every attempt by one payment method failed, with the orders lost through them."""
+    return outages.payment_outages(Run(spark, data_dir).raw.table("payment_attempts"), min_orders)
+
+
+def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, customers and revenue for every mix of country, category and month, totals included."""
+    run = Run(spark, data_dir)
+    return cube.kpi_cube(run.orders, run.customers, run.products)
+
+
+def buyers_of_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct and returning buyers of every span of months, from sketches stored per day in the lake."""
+    run = Run(spark, data_dir, label="buyers_of_any_period")
+    return buyers.buyers_of_spans(run.lake.replace(buyers.daily_buyers(run.orders), "sums", "daily_buyers"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemart.plans.context import Run
 from tidemart.session import fresh_path
 from tidemart.streaming.file_ingest import ingest_files_incrementally
+from tidemart.streaming.payment_alerts import stream_payment_alerts
 from tidemart.streaming.revenue import stream_daily_revenue
 from tidemart.streaming.state_changes import stream_order_changes
 
@@ -38,3 +39,12 @@ def order_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every status transition of every order, from raw order rows applied as a change stream."""
     run = Run(spark, data_dir)
     return stream_order_changes(spark, run.raw.orders, fresh_path(spark, "order_state_changes"))
+
+
+def overdue_payment_alerts(spark: SparkSession, data_dir: str, days: int = 3, root: str | None = None) -> DataFrame:
+    """Orders still unpaid ``days`` after their first load, from streamed orders and payments; each is reported once.
+
+    With ``root`` the stream keeps its progress there, and the next call goes on from it.
+    """
+    run = Run(spark, data_dir)
+    return stream_payment_alerts(spark, run.raw.orders, run.raw.payments, root or fresh_path(spark, "overdue_payment_alerts"), days)

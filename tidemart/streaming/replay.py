@@ -23,14 +23,14 @@ def chunk_starts(df: DataFrame, period: str = "quarter") -> list:
     return [r.start for r in df.select(start).distinct().orderBy("start").collect()]
 
 
-def write_chunk(df: DataFrame, folder: str, start, period: str = "quarter") -> None:
-    """Append the rows of one period as new files in ``folder``.
+def write_chunk(df: DataFrame, folder: str, start, period: str = "quarter", mode: str = "append") -> None:
+    """Write the rows of one period as new files in ``folder``.
 
     The period is a range of dates, so the scan can skip files and row groups of other periods.
     """
     date = F.col("_execution_date")
     rows = df.where((date >= F.lit(start)) & (date < F.add_months(F.lit(start), PERIODS[period])))
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode(mode).parquet(folder)
 
 
 def run_available(stream_writer, checkpoint: str) -> None:
