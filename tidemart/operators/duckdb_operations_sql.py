@@ -1,8 +1,8 @@
-"""DuckDB SQL that states what the alert, retention, outage and dashboard cube jobs return."""
+"""DuckDB SQL that states what the alert, retention, outage, dashboard cube and file withdrawal jobs return."""
 
 from __future__ import annotations
 
-from tidemart.operators.duckdb_sql import ORDER_RAW, REVENUE_STATUSES, STAGED_CTES, _latest_rank, cents_div_sql, parse_id_sql
+from tidemart.operators.duckdb_sql import ORDER_RAW, REVENUE_STATUSES, STAGED_CTES, _latest_rank, cents_div_sql, parse_date_sql, parse_id_sql
 
 OVERDUE_PAYMENT_ALERTS_SQL = f"""
 WITH loads AS (
@@ -85,3 +85,29 @@ SELECT a.month AS from_month, b.month AS to_month, count(DISTINCT customer_id) A
 FROM months a JOIN months b ON a.month <= b.month JOIN bought ON bought.month BETWEEN a.month AND b.month JOIN firsts USING (customer_id)
 GROUP BY ALL
 """
+
+# Computes the daily revenue again for every file, so it suits small tables only.
+FILE_WITHDRAWAL_IMPACT_SQL = f"""
+WITH files AS (
+  SELECT _source_file AS f, count(*) AS row_count FROM raw_orders GROUP BY 1
+), versions AS (
+  SELECT {parse_id_sql('order_id')} AS id, {parse_date_sql('order_date')} AS order_date, _source_file,
+    coalesce(upper(trim(order_status, ' ')), 'UNKNOWN') IN {REVENUE_STATUSES} AS earns,
+    coalesce(total_amount, TRY_CAST(quantity * unit_price AS DECIMAL(18,2)), 0) AS amount,
+    row_number() OVER (ORDER BY _execution_date DESC, _loaded_at DESC, {', '.join(f'{c} ASC NULLS LAST' for c in ORDER_RAW)}) AS place
+  FROM raw_orders WHERE order_id IS NOT NULL
+), current AS (
+  SELECT min(place) AS place FROM versions GROUP BY id
+), without AS (
+  SELECT f, id, min(place) AS place FROM files JOIN versions ON _source_file <> f GROUP BY f, id
+), days AS (
+  SELECT f, order_date, sum(orders) AS orders, sum(revenue) AS revenue FROM (
+    SELECT f, v.order_date, 1 AS orders, v.amount AS revenue FROM without JOIN versions v USING (place) WHERE earns
+    UNION ALL
+    SELECT f, v.order_date, -1, -v.amount FROM files, current JOIN versions v USING (place) WHERE earns
+  ) GROUP BY ALL
+)
+SELECT f AS _source_file, any_value(row_count) AS row_count, CAST(coalesce(sum(orders), 0) AS BIGINT) AS orders_change,
+  CAST(coalesce(sum(revenue), 0) AS DECIMAL(28,2)) AS revenue_change, count(*) FILTER (orders <> 0 OR revenue <> 0) AS days_changed
+FROM files LEFT JOIN days USING (f) GROUP BY f
+"""

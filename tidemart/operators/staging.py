@@ -8,6 +8,8 @@ dates and upper- or lower-cases codes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +31,8 @@ def stage_orders(raw_orders: DataFrame, profile: Profile = FULL) -> DataFrame:
     return typed_orders(_current_rows(raw_orders, "order_id"), profile)
 
 
-def typed_orders(keyed_rows: DataFrame, profile: Profile = FULL) -> DataFrame:
-    """Raw order rows with their parsed id in ``_key``, cleaned and typed as staged orders."""
+def typed_orders(keyed_rows: DataFrame, profile: Profile = FULL, extra: Sequence[str] = ()) -> DataFrame:
+    """Raw order rows with their parsed id in ``_key``, cleaned and typed as staged orders, with any ``extra`` columns."""
     q, p, amount = F.col("quantity"), F.col("unit_price"), F.col("total_amount")
     status = F.col("order_status")
     if profile.clean:
@@ -55,6 +57,7 @@ def typed_orders(keyed_rows: DataFrame, profile: Profile = FULL) -> DataFrame:
         address.alias("shipping_address"),
         "_loaded_at",
         "_execution_date",
+        *extra,
     )
 
 

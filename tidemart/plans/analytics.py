@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.operators import analytics, audits, baskets, buyers, cube, customers, estimates, identity, marts, outages, payments, pricing, restatements
+from tidemart.operators import analytics, audits, baskets, buyers, cube, customers, drift, estimates, identity, marts, outages, payments, pricing, restatements, withdrawals
 from tidemart.plans.context import Run
 from tidemart.session import checkpointed
 
@@ -277,3 +277,14 @@ def buyers_of_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct and returning buyers of every span of months, from sketches stored per day in the lake."""
     run = Run(spark, data_dir, label="buyers_of_any_period")
     return buyers.buyers_of_spans(run.lake.replace(buyers.daily_buyers(run.orders), "sums", "daily_buyers"))
+
+
+def file_withdrawal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How orders and revenue would change without each load file, to judge whether it can be taken back."""
+    return withdrawals.file_withdrawal_impact(Run(spark, data_dir).raw.orders)
+
+
+def value_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads whose quantities or amounts are distributed unlike those of the four weeks before, from stored sketches."""
+    run = Run(spark, data_dir, label="value_drift_check")
+    return drift.value_drift(run.lake.replace(drift.all_profiles(run.raw.by_name()), "sums", "load_profiles"))
