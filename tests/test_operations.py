@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches, duckdb_rows
 from tests.rows import raw_frame
-from tidemart.operators import buyers, expiry, outages
+from tidemart.operators import buyers, expiry, outages, sequences
 from tidemart.operators import duckdb_operations_sql as q
 from tidemart.operators.ingest import RawLayer
 from tidemart.plans import analytics, retention, streams
@@ -131,3 +131,10 @@ def test_buyers_of_spans_are_close_to_the_true_numbers(spark, sf001, hashes):
     everyone = max(n for n, _ in true.values())
     slack = 0 if hashes == buyers.LOG2_HASHES else 0.15 * everyone
     assert all(abs(got[k][i] - true[k][i]) <= slack for k in true for i in (0, 1))
+
+
+def test_sequences_match_all_combinations(spark, sf0001):
+    """Few customers must suffice here, so that pairs and triples of a small data set are frequent."""
+    got = sequences.next_purchases(analytics.Run(spark, sf0001).orders, 0.01, 2)
+    assert assert_matches(got, sf0001, q.next_purchases_sql("0.01", 2)) > 0
+    assert got.where("earlier_product is not null").count() > 0

@@ -1,4 +1,4 @@
-"""DuckDB SQL that states what the alert, retention, outage, dashboard cube and file withdrawal jobs return."""
+"""DuckDB SQL that states what the alert, retention, outage, dashboard cube, file withdrawal and purchase sequence jobs return."""
 
 from __future__ import annotations
 
@@ -111,3 +111,22 @@ SELECT f AS _source_file, any_value(row_count) AS row_count, CAST(coalesce(sum(o
   CAST(coalesce(sum(revenue), 0) AS DECIMAL(28,2)) AS revenue_change, count(*) FILTER (orders <> 0 OR revenue <> 0) AS days_changed
 FROM files LEFT JOIN days USING (f) GROUP BY f
 """
+
+
+def next_purchases_sql(min_share: str = "0.005", min_customers: int = 10) -> str:
+    """Frequent sequences of two and three products, from all combinations of each customer's purchases."""
+    return STAGED_CTES + f""", bought AS (
+  SELECT DISTINCT customer_id AS who, product_id AS p, order_date AS day FROM stg_orders
+  WHERE order_status IN {REVENUE_STATUSES} AND customer_id IS NOT NULL AND product_id IS NOT NULL AND order_date IS NOT NULL
+), one AS (SELECT p AS a, count(DISTINCT who) AS n FROM bought GROUP BY ALL
+), steps AS (SELECT x.who, x.p AS a, y.p AS b, min(y.day) AS day FROM bought x JOIN bought y ON x.who = y.who AND x.day < y.day GROUP BY ALL
+), two AS (SELECT a, b, count(*) AS n FROM steps GROUP BY ALL
+), three AS (
+  SELECT a, b, z.p AS c, count(DISTINCT s.who) AS n FROM steps s JOIN bought z ON z.who = s.who AND z.day > s.day GROUP BY ALL
+), found AS (
+  SELECT CAST(NULL AS BIGINT) AS earlier_product, a AS last_product, b AS next_product, two.n AS customers, two.n / one.n AS chance FROM two JOIN one USING (a)
+  UNION ALL
+  SELECT a, b, c, three.n, three.n / two.n FROM three JOIN two USING (a, b)
+)
+SELECT * FROM found WHERE customers >= {min_customers} AND customers >= {min_share} * (SELECT count(DISTINCT who) FROM bought)
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.operators import analytics, audits, baskets, buyers, cube, customers, drift, estimates, identity, marts, outages, payments, pricing, restatements, withdrawals
+from tidemart.operators import analytics, audits, baskets, buyers, cube, customers, drift, estimates, identity, marts, outages, payments, pricing, restatements, sequences, withdrawals
 from tidemart.plans.context import Run
 from tidemart.session import checkpointed
 
@@ -288,3 +288,8 @@ def value_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads whose quantities or amounts are distributed unlike those of the four weeks before, from stored sketches."""
     run = Run(spark, data_dir, label="value_drift_check")
     return drift.value_drift(run.lake.replace(drift.all_profiles(run.raw.by_name()), "sums", "load_profiles"))
+
+
+def next_purchases(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
+    """What customers buy next: product sequences that many customers followed, for follow-up offers."""
+    return sequences.next_purchases(Run(spark, data_dir).orders, min_share)
