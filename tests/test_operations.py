@@ -12,7 +12,8 @@ from tests.rows import raw_frame
 from tidemart.operators import buyers, expiry, outages, sequences
 from tidemart.operators import duckdb_operations_sql as q
 from tidemart.operators.ingest import RawLayer
-from tidemart.plans import analytics, retention, streams
+from tidemart.config import RunClock
+from tidemart.plans import analytics, refresh, retention, streams
 from tidemart.session import fresh_path
 from tidemart.sources.layers import Lake
 from tidemart.streaming.payment_alerts import PaymentAlerts, stream_payment_alerts
@@ -138,3 +139,17 @@ def test_sequences_match_all_combinations(spark, sf0001):
     got = sequences.next_purchases(analytics.Run(spark, sf0001).orders, 0.01, 2)
     assert assert_matches(got, sf0001, q.next_purchases_sql("0.01", 2)) > 0
     assert got.where("earlier_product is not null").count() > 0
+
+
+def test_lake_without_revenue_takes_its_first_orders(spark):
+    """Made-up loads: one cancelled order, then the first one that earns revenue."""
+    order = {"order_id": "1", "customer_id": "1", "order_date": "2024-03-01", "total_amount": 5, "order_status": "CANCELLED", "_execution_date": day(0)}
+    given = {t: raw_frame(spark, t, [order] if t == "raw_orders" else []) for t in ("raw_orders", "raw_customers", "raw_products", "raw_payments")}
+    raw = RawLayer(Lake(spark, fresh_path(spark, "first_orders")), given, lasting=True)
+    clock = RunClock.of(day(2))
+    refresh.rebuild(raw, clock)
+    assert raw.lake.read("mart", "mart_revenue_daily").count() == 0
+    loaded = raw_frame(spark, "raw_orders", [{**order, "order_id": "2", "order_status": "PAID", "_execution_date": day(1)}])
+    raw.replace_dates("raw_orders", loaded)
+    refresh.refresh(raw, {"orders": loaded}, clock, "0")
+    assert [(r.order_date, r.total_orders) for r in raw.lake.read("mart", "mart_revenue_daily").collect()] == [(day(0), 1)]

@@ -113,3 +113,8 @@ TABLE_KEYS = {
     "mart_top_products": ["product_id", "period_start"],
     "mart_customer_ltv": ["customer_id"],
 }
+
+# Columns of the tables of sums that a lake keeps by month, needed to read one without rows.
+SUM_TABLES = {
+    "customer_days": "customer_id bigint, order_date date, orders bigint, quantity bigint, revenue decimal(28,2), amounts bigint",
+}

@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.schemas import LAYER_TABLES
+from tidemart.schemas import LAYER_TABLES, SUM_TABLES
 
 
 # Tables that are kept up to date in place may be stored by the month of their rows' dates. Readers don't see it.
@@ -53,12 +53,18 @@ class Lake:
 
     def read(self, layer: str, name: str) -> DataFrame:
         """Table ``name`` as stored; a declared table without any rows has its declared columns."""
+        return self._stored(layer, name).drop(MONTH)
+
+    def _stored(self, layer: str, name: str, column: str | None = None) -> DataFrame:
+        """Table ``name`` with the ``column`` that it is stored by, also when that is a month and there are no rows."""
         try:
-            return self.spark.read.parquet(self.path(layer, name)).drop(MONTH)
+            return self.spark.read.parquet(self.path(layer, name))
         except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA" or name not in LAYER_TABLES:
+            declared = LAYER_TABLES[name][1] if name in LAYER_TABLES else SUM_TABLES.get(name)
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA" or declared is None:
                 raise
-            return self.spark.read.schema(LAYER_TABLES[name][1]).parquet(self.path(layer, name))
+            month = f", {MONTH} date" if column == MONTH else ""
+            return self.spark.read.schema(declared + month).parquet(self.path(layer, name))
 
     def create_tables(self) -> None:
         """Create the declared tables that the lake lacks, without rows; the others keep their contents."""
@@ -120,7 +126,7 @@ class Lake:
         replaces. A partition whose rows all moved elsewhere is emptied, not left
         stale. Null keys match null keys. Doing it again changes nothing.
         """
-        existing, scratch = self.spark.read.parquet(self.path(layer, name)), f"{name}_{uuid.uuid4().hex[:8]}"
+        existing, scratch = self._stored(layer, name, column), f"{name}_{uuid.uuid4().hex[:8]}"
         columns, other = existing.columns, keys.select(*[F.col(c).alias(f"_{c}") for c in on])
         same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in on])
 
