@@ -1,54 +1,44 @@
 """The daily revenue mart kept current while raw order rows stream in.
 
-Each order id's current version is kept in the state store and follows the
-latest-version rule over the rows seen so far. State is kept per hash bucket
-of order ids, so each micro-batch merges a bucket's new rows into its stored
-versions with one vectorised pandas merge on the sortable version key
-(``streaming.versions``) rather than one Python call per order. When a new
-row beats the stored version, the stateful step emits a retraction of the old
-version and an addition of the new one, so an order can move between dates or
-out of the revenue statuses. Each micro-batch folds these deltas into the per-date
-figures, a table bounded by the number of days, written as a new version per
-batch so a replayed batch rewrites the same version.
+Each order id's current version follows the latest-version rule over the rows
+seen so far. A micro-batch looks up the stored versions of its own orders with a
+join and writes those that its rows replace as a new part of the version table,
+so what it writes grows with the batch, not with history. An order's last part
+holds its current version. Every replacement takes the old version out of the
+figures and adds the new one, so an order can move between dates or out of the
+revenue statuses. The per-date figures are a table bounded by the number of days.
+Both tables are written as one folder per batch, so a replayed batch rewrites its own.
 
 With ``max_lateness_days`` set, rows that arrive more than that many days
 after their order date (or without an order date) are dropped before they
-reach the state, and orders count by their latest version among the rows
+are compared, and orders count by their latest version among the rows
 kept. Lateness is measured per row against its own order date, so the result
-does not depend on how rows are grouped into micro-batches. State is not
-evicted by time: a restatement may move an order to a new date, and its old
-version must still be retracted then.
+does not depend on how rows are grouped into micro-batches. Versions are not
+dropped by time: a restatement may move an order to a new date, and its old
+version must still be taken out then.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemart.config import FULL, Profile
 from tidemart.functions.money import MONEY_SUM, per_unit
 from tidemart.functions.parsing import parse_date, parse_id
+from tidemart.operators.versions import keep_first, keep_latest
 from tidemart.streaming.replay import batch_versions, chunk_starts, run_available, write_chunk
-from tidemart.streaming.versions import state_buckets, version_text
+from tidemart.streaming.versions import RAW_ORDER_PARTS, version_text
 
-STATE_BUCKETS = 64
-
-BUCKET_STATE = (
-    "keys array<long>, vkeys array<string>, order_days array<int>, revenue array<boolean>, "
-    "quantities array<long>, cents array<long>"
-)
+COUNTED = "struct<order_day: int, revenue: boolean, quantity: bigint, amount_cents: bigint>"
 DELTA_SCHEMA = "order_day int, revenue boolean, sign int, quantity long, amount_cents long"
 FIGURES = "order_day int, orders long, quantity long, amount_cents long, amounts long, quantities long"
-_VALUES = ["order_day", "revenue", "quantity", "amount_cents"]
 
 
-def stream_inputs(raw_rows: DataFrame, profile: Profile = FULL, buckets: int = STATE_BUCKETS) -> DataFrame:
-    """Per raw row: the state bucket, the order key, its version key and the staged values the mart needs.
+def stream_inputs(raw_rows: DataFrame, profile: Profile = FULL) -> DataFrame:
+    """Raw rows with their order ``key`` and, in ``counted``, the staged values the mart needs.
 
     Staged values follow the batch staging rules, applied row by row.
     """
@@ -56,59 +46,40 @@ def stream_inputs(raw_rows: DataFrame, profile: Profile = FULL, buckets: int = S
     staged_amount = F.coalesce(amount, (q * p).try_cast("decimal(18,2)")) if profile.clean else amount
     status = F.coalesce(F.upper(F.trim("order_status")), F.lit("UNKNOWN")) if profile.clean else F.upper("order_status")
     staged_qty = F.coalesce(q, F.lit(1).cast("bigint")) if profile.clean else q
-    key = parse_id("order_id")
-    return raw_rows.where(F.col("order_id").isNotNull()).select(
-        F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("bucket"),
-        key.alias("key"),
-        version_text(F.col("_execution_date"), F.col("_loaded_at")).alias("vkey"),
-        F.datediff("_execution_date", F.lit(dt.date(1970, 1, 1))).alias("exec_day"),
+    counted = F.struct(
         F.datediff(parse_date("order_date"), F.lit(dt.date(1970, 1, 1))).alias("order_day"),
         status.isin(*profile.revenue_statuses).alias("revenue"),
         staged_qty.alias("quantity"),
         (staged_amount * 100).cast("bigint").alias("amount_cents"),
     )
+    return raw_rows.where(F.col("order_id").isNotNull()).select("*", parse_id("order_id").alias("key"), counted.alias("counted"))
 
 
-def _plain(series: pd.Series, kind=None) -> list:
-    """Python values for the state store: None for missing, and exact ints where the column is integral."""
-    if kind is None:
-        return series.astype(object).where(series.notna(), None).tolist()
-    return [None if pd.isna(v) else kind(v) for v in series]
-
-
-def _apply_bucket(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a bucket's new rows into its stored current versions; emit retractions and additions."""
-    new = pd.concat(list(batches), ignore_index=True)
-    if new.empty:
-        return
-    new = new.sort_values("vkey", kind="stable").drop_duplicates("key", keep="last")
-    if state.exists:
-        keys, vkeys, days, revenue, quantities, cents = state.get
-        old = pd.DataFrame(
-            {"key": keys, "vkey": vkeys, "order_day": days, "revenue": revenue, "quantity": quantities, "amount_cents": cents}
-        ).astype({"key": "int64"})
-    else:
-        old = pd.DataFrame({"key": pd.Series([], dtype="int64"), "vkey": pd.Series([], dtype=object)})
-        for c in _VALUES:
-            old[c] = pd.Series([], dtype=object)
-    merged = new.merge(old, on="key", how="left", suffixes=("", "_old"))
-    wins = merged[merged["vkey_old"].isna() | (merged["vkey"] > merged["vkey_old"])]
-    if wins.empty:
-        return
-    retracted = wins[wins["vkey_old"].notna()]
-    deltas = pd.concat(
-        [
-            pd.DataFrame({c: retracted[f"{c}_old"].to_numpy() for c in _VALUES} | {"sign": -1}),
-            pd.DataFrame({c: wins[c].to_numpy() for c in _VALUES} | {"sign": 1}),
-        ],
-        ignore_index=True,
-    )
-    kept = old[~old["key"].isin(wins["key"])]
-    current = pd.concat([kept, wins[["key", "vkey", *_VALUES]]], ignore_index=True)
-    kinds = {"key": int, "vkey": str, "order_day": int, "revenue": bool, "quantity": int, "amount_cents": int}
-    state.update(tuple(_plain(current[c], kinds[c]) for c in ["key", "vkey", *_VALUES]))
-    out = deltas[["order_day", "revenue", "sign", "quantity", "amount_cents"]]
-    yield out.astype({"order_day": "Int32", "revenue": "boolean", "sign": "int32", "quantity": "Int64", "amount_cents": "Int64"})
+def _version(row: str):
+    """The sortable version key of the raw row in column ``row``."""
+    parts = [(f"{row}.{name}", scale) for name, scale in RAW_ORDER_PARTS]
+    return version_text(F.col(f"{row}._execution_date"), F.col(f"{row}._loaded_at"), parts)
+
+
+def replacements(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The rows of :func:`stream_inputs` that become their order's current version, with the ``replaced`` one's values.
+
+    ``stored`` holds earlier results of this function by ``batch``.
+    """
+    columns = rows.columns
+    latest = keep_latest(rows, "key", [c for c in columns if c not in ("key", "counted")])
+    if stored is None:
+        return latest.withColumn("replaced", F.lit(None).cast(COUNTED))
+    known = keep_first(stored.join(rows.select("key"), "key", "left_semi"), "key", [F.col("batch").desc()])
+    pairs = latest.select("key", F.struct(*columns).alias("new")).join(known.select("key", F.struct(*columns).alias("old")), "key", "left")
+    later = F.col("new._execution_date") > F.col("old._execution_date")
+    return pairs.where(F.col("old").isNull() | later | (_version("new") > _version("old"))).select("new.*", F.col("old.counted").alias("replaced"))
+
+
+def version_deltas(replaced: DataFrame) -> DataFrame:
+    """What :func:`replacements` take out of the figures (``sign`` -1) and add to them (1)."""
+    sides = F.array(F.struct(F.lit(-1).alias("sign"), F.col("replaced").alias("v")), F.struct(F.lit(1).alias("sign"), F.col("counted").alias("v")))
+    return replaced.select(F.explode(sides).alias("s")).where("s.v is not null").select("s.sign", "s.v.*")
 
 
 def fold_deltas(deltas: DataFrame, previous: DataFrame | None) -> DataFrame:
@@ -143,7 +114,7 @@ def figures_to_mart(figures: DataFrame) -> DataFrame:
 
 
 class LiveRevenue:
-    """A streaming daily revenue mart: source folder, state checkpoint and figure versions."""
+    """A streaming daily revenue mart: source folder, checkpoint, current order versions and figures."""
 
     def __init__(
         self,
@@ -151,13 +122,12 @@ class LiveRevenue:
         root: str,
         max_lateness_days: int | None = None,
         profile: Profile = FULL,
-        buckets: int = STATE_BUCKETS,
     ):
         self.spark = spark
-        self.buckets = buckets
         self.root = root.rstrip("/")
         self.source = f"{self.root}/source"
         self.checkpoint = f"{self.root}/checkpoint"
+        self.orders = f"{self.root}/orders"
         self.figures = f"{self.root}/figures"
         self.max_lateness_days = max_lateness_days
         self.profile = profile
@@ -170,24 +140,26 @@ class LiveRevenue:
         versions = batch_versions(self.spark, self.figures)
         return self._version(versions[-1]) if versions else None
 
-    def _fold(self, deltas: DataFrame, batch_id: int) -> None:
+    def _apply(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the order versions that a micro-batch replaces, then fold them into the figures."""
+        schema = rows.withColumn("replaced", F.lit(None).cast(COUNTED)).schema
+        stored = None
+        if any(v < batch_id for v in batch_versions(self.spark, self.orders)):
+            stored = self.spark.read.schema(schema).parquet(self.orders).where(F.col("batch") < batch_id)
+        part = f"{self.orders}/batch={batch_id}"
+        replacements(rows, stored).write.mode("overwrite").parquet(part)
         earlier = [v for v in batch_versions(self.spark, self.figures) if v < batch_id]
         previous = self._version(earlier[-1]) if earlier else None
-        folded = fold_deltas(deltas, previous)
+        folded = fold_deltas(version_deltas(self.spark.read.schema(schema).parquet(part)), previous)
         folded.coalesce(1).write.mode("overwrite").parquet(f"{self.figures}/batch={batch_id}")
 
     def run(self, raw_schema) -> None:
         """Process every file now in the source folder, resuming from the checkpoint."""
-        rows = self.spark.readStream.schema(raw_schema).parquet(self.source)
-        inputs = stream_inputs(rows, self.profile, self.buckets)
+        inputs = stream_inputs(self.spark.readStream.schema(raw_schema).parquet(self.source), self.profile)
         if self.max_lateness_days is not None:
-            lateness = F.col("exec_day") - F.col("order_day")
-            inputs = inputs.where(F.col("order_day").isNotNull() & (lateness <= self.max_lateness_days))
-        deltas = inputs.groupBy("bucket").applyInPandasWithState(
-            _apply_bucket, DELTA_SCHEMA, BUCKET_STATE, "append", GroupStateTimeout.NoTimeout
-        )
-        writer = deltas.writeStream.foreachBatch(lambda df, batch_id: self._fold(df, batch_id))
-        run_available(writer, self.checkpoint)
+            ordered = F.date_add(F.lit(dt.date(1970, 1, 1)), F.col("counted.order_day"))
+            inputs = inputs.where(F.datediff("_execution_date", ordered) <= self.max_lateness_days)
+        run_available(inputs.writeStream.foreachBatch(self._apply), self.checkpoint)
 
 
 def stream_daily_revenue(
@@ -203,7 +175,7 @@ def stream_daily_revenue(
     The stream is stopped and restarted from its checkpoint every
     ``restart_every`` chunks, as a scheduled job would be.
     """
-    live = LiveRevenue(spark, root, max_lateness_days, buckets=state_buckets(raw_orders))
+    live = LiveRevenue(spark, root, max_lateness_days)
     starts = chunk_starts(raw_orders, period)
     for i, start in enumerate(starts):
         write_chunk(raw_orders, live.source, start, period)
