@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from tests.rows import raw_frame
+from tidemart.operators.cube import kpi_cube
 from tidemart.operators.staging import stage_customers, stage_orders, stage_products
 from tidemart.plans import runs
 from tidemart.streaming.revenue import LiveRevenue, figures_to_mart
@@ -17,6 +18,24 @@ def _order(order_id, customer, product, amount, day, status="PAID", **more):
             "total_amount": amount, "order_date": day.isoformat(), "order_status": status, "_execution_date": day, **more}
 
 
+def test_cube_counts_customers_once_per_level_without_copying_them(spark, capsys):
+    orders = [_order(1, "1", 1, 10, DAYS[0]), _order(2, "1", 2, 10, DAYS[0]), _order(3, "1", 1, 10, DAYS[1]), _order(4, "2", 1, 10, DAYS[1]), _order(5, None, 1, 10, DAYS[1])]
+    cube = kpi_cube(
+        stage_orders(raw_frame(spark, "raw_orders", orders)),
+        stage_customers(raw_frame(spark, "raw_customers", [{"customer_id": "1", "country": "FR"}])),
+        stage_products(raw_frame(spark, "raw_products", [{"product_id": "1", "category": "Cups"}, {"product_id": "2", "category": "Pots"}])),
+    )
+    found = {(r.by_country, r.by_category, r.by_month, r.country, r.category, r.month): (r.orders, r.customers) for r in cube.collect()}
+    feb = dt.date(2026, 2, 1)
+    assert found[False, False, False, None, None, None] == (5, 2)
+    assert found[False, True, False, None, "Cups", None] == (4, 2) and found[False, True, False, None, "Pots", None] == (1, 1)
+    assert found[False, False, True, None, None, feb] == (3, 2)
+    assert found[True, False, False, "FR", None, None] == (3, 1) and found[True, False, False, "UNKNOWN", None, None] == (2, 1)
+    assert found[True, True, True, "UNKNOWN", "Cups", feb] == (2, 1)
+    cube.explain()
+    assert "distinct" not in capsys.readouterr().out
+
+
 def _stream(spark, root, lateness=None):
     live = LiveRevenue(spark, root, lateness)
     first = raw_frame(spark, "raw_orders", [_order(i, "1", 1, 10, DAYS[0]) for i in (1, 2, 3)])
