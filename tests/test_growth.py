@@ -8,6 +8,7 @@ from tests.rows import raw_frame
 from tidemart.operators.cube import kpi_cube
 from tidemart.operators.staging import stage_customers, stage_orders, stage_products
 from tidemart.plans import runs
+from tidemart.sources.layers import Lake
 from tidemart.streaming.revenue import LiveRevenue, figures_to_mart
 
 DAYS = [dt.date(2026, 1, 1), dt.date(2026, 2, 2)]
@@ -62,3 +63,14 @@ def test_all_orders_are_staged_once_for_an_incremental_mart(spark, sf0001, monke
     monkeypatch.setattr(runs, "stage_orders", lambda raw: staged.append(raw) or stage(raw))
     assert runs.incremental_revenue_daily(spark, sf0001).count() > 0
     assert len(staged) == 1
+
+
+def test_declared_tables_are_opened_without_a_job(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    lake.create_tables()
+    spark.sparkContext.setJobGroup("opened", "opening a table")
+    try:
+        lake.read("mart", "mart_revenue_daily")
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("opened")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
