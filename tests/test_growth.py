@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from tests.rows import raw_frame
+from tidemart.operators.changes import changed_rows
 from tidemart.operators.cube import kpi_cube
 from tidemart.operators.staging import stage_customers, stage_orders, stage_products
 from tidemart.plans import runs
@@ -74,3 +75,27 @@ def test_declared_tables_are_opened_without_a_job(spark, tmp_path):
         assert not spark.sparkContext.statusTracker().getJobIdsForGroup("opened")
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_changed_rows_send_the_load_to_the_staged_table(spark, tmp_path, capsys):
+    lake = Lake(spark, str(tmp_path))
+    raw = raw_frame(spark, "raw_orders", [_order(i, "1", 1, 10, DAYS[0]) for i in range(3000)])
+    staged = lake.replace(stage_orders(raw), "staging", "stg_orders")
+    load = raw_frame(spark, "raw_orders", [_order(7, "1", 1, 30, DAYS[1]), _order(9000, "1", 1, 5, DAYS[1])])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    try:
+        changed = changed_rows(staged, load, lambda: raw, stage_orders, [DAYS[1]], lambda rows, label: lake.replace(rows, "scratch", label))
+        assert {(r.key, r.old and int(r.old.total_amount), int(r.new.total_amount)) for r in changed.collect()} == {(7, 10, 30), (9000, None, 5)}
+        changed.explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "LeftSemi, BuildRight" in capsys.readouterr().out
+
+
+def test_merge_stores_only_the_new_rows_apart(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    lake.create_partitioned(stage_orders(raw_frame(spark, "raw_orders", [_order(i, "1", 1, 10, DAYS[i % 2]) for i in range(100)])), "staging", "stg_orders")
+    new = stage_orders(raw_frame(spark, "raw_orders", [_order(2, "1", 1, 30, DAYS[1])]))
+    merged = lake.merge(new, new, "staging", "stg_orders", ["order_id"])
+    assert {r.order_id: int(r.total_amount) for r in merged.collect()} == {i: 30 if i == 2 else 10 for i in range(100)} and merged.count() == 100
+    assert spark.read.parquet(f"{lake.root}/scratch/*").count() == 1
