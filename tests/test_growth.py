@@ -10,6 +10,7 @@ from tidemart.operators.cube import kpi_cube
 from tidemart.operators.staging import stage_customers, stage_orders, stage_products
 from tidemart.plans import runs
 from tidemart.sources.layers import Lake
+from tidemart.streaming.file_ingest import OrderFileStream
 from tidemart.streaming.revenue import LiveRevenue, figures_to_mart
 
 DAYS = [dt.date(2026, 1, 1), dt.date(2026, 2, 2)]
@@ -99,3 +100,16 @@ def test_merge_stores_only_the_new_rows_apart(spark, tmp_path):
     merged = lake.merge(new, new, "staging", "stg_orders", ["order_id"])
     assert {r.order_id: int(r.total_amount) for r in merged.collect()} == {i: 30 if i == 2 else 10 for i in range(100)} and merged.count() == 100
     assert spark.read.parquet(f"{lake.root}/scratch/*").count() == 1
+
+
+def test_file_stream_follows_the_manifest_and_takes_a_delivery_once(spark, tmp_path):
+    header = "order_id,customer_id,product_id,quantity,unit_price,total_amount,order_date,order_status,shipping_address"
+    files = [(f"orders_2026-01-0{d}_a.csv", "orders", dt.datetime(2026, 1, d, tzinfo=dt.timezone.utc), f"{header}\n{d},1,1,1,5,5,2026-01-01,PAID,É\n") for d in (1, 2)]
+    deliveries = spark.createDataFrame(files, "file_name string, entity string, arrived_at timestamp, body string")
+    for landed in (deliveries.limit(1), deliveries):
+        stream = OrderFileStream(spark, str(tmp_path))
+        stream.land(landed)
+        stream.run()
+    assert sorted((r.order_id, r.shipping_address) for r in stream.rows().collect()) == [("1", "É"), ("2", "É")]
+    followed = spark.read.text(f"{stream.checkpoint}/sources/0").where("value like '{%'")
+    assert followed.count() > 0 and followed.where("value like '%.csv%'").isEmpty()

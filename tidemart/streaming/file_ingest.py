@@ -1,8 +1,9 @@
 """Incremental ingest of landed order files with a file stream.
 
-Deliveries land as new files (one folder per arrival). The stream reads each
-new file whole, validates it and appends the rows of valid files to the
-incremental raw table; invalid files are listed with their reason. Progress
+Deliveries land as new files (one folder per arrival), which a manifest lists.
+The stream follows the manifest, so that no start has to list all files landed
+so far. It reads each new file whole, validates it and appends the rows of valid
+files to the incremental raw table; invalid files are listed with their reason. Progress
 is recorded in the checkpoint, so a restarted stream skips files it already
 processed, and each micro-batch overwrites its own batch folder, so a batch
 replayed after a failure does not append twice. The table lives apart from
@@ -33,13 +34,14 @@ class OrderFileStream:
         self.spark = spark
         self.root = root.rstrip("/")
         self.landing = f"{self.root}/landing"
+        self.manifest = f"{self.root}/manifest"
         self.checkpoint = f"{self.root}/checkpoint"
         self.rows_path = f"{self.root}/rows"
         self.rejects_path = f"{self.root}/rejects"
 
-    def _process(self, files: DataFrame, batch_id: int) -> None:
-        manifest = self.spark.read.parquet(f"{self.root}/manifest")
-        records = checkpointed(landing.with_delivery(files.mapInPandas(landing.tokenise_files, landing.RECORD_SCHEMA), manifest))
+    def _process(self, landed: DataFrame, batch_id: int) -> None:
+        files = landed.select("path").repartition(4 * self.spark.sparkContext.defaultParallelism)
+        records = checkpointed(landing.with_delivery(files.mapInPandas(landing.read_files(self.landing), landing.RECORD_SCHEMA), landed))
         verdicts = landing.validate_records(records)
         valid = verdicts.where("valid").select("path")
         rows = landing.bind_entity(records.join(valid, "path", "left_semi"), "orders")
@@ -47,18 +49,15 @@ class OrderFileStream:
         verdicts.where(~F.col("valid")).write.mode("overwrite").parquet(f"{self.rejects_path}/batch={batch_id}")
 
     def land(self, deliveries: DataFrame) -> None:
-        """Write order deliveries into the landing folder, each as its own new file."""
-        landing.land_deliveries(deliveries, self.landing).write.mode("append").parquet(f"{self.root}/manifest")
+        """Write order deliveries into the landing folder, each as its own new file; those that landed before are skipped."""
+        self.spark.createDataFrame([], landing.MANIFEST_SCHEMA).write.mode("ignore").parquet(self.manifest)
+        landed = self.spark.read.schema(landing.MANIFEST_SCHEMA).parquet(self.manifest)
+        new = deliveries.join(landed.select("file_name", "arrived_at"), ["file_name", "arrived_at"], "left_anti")
+        landing.land_deliveries(new, self.landing).write.mode("append").parquet(self.manifest)
 
     def run(self) -> None:
-        files = (
-            self.spark.readStream.format("text")
-            .option("wholetext", "true")
-            .option("pathGlobFilter", "*.csv")
-            .load(f"{self.landing}/*/*")
-            .select(F.col("_metadata.file_path").alias("path"), "value")
-        )
-        run_available(files.writeStream.foreachBatch(self._process), self.checkpoint)
+        landed = self.spark.readStream.schema(landing.MANIFEST_SCHEMA).parquet(self.manifest)
+        run_available(landed.writeStream.foreachBatch(self._process), self.checkpoint)
 
     def rows(self) -> DataFrame:
         return self.spark.read.schema(ROWS + ", batch long").parquet(self.rows_path).drop("batch")
@@ -66,7 +65,7 @@ class OrderFileStream:
     def rejects(self) -> DataFrame:
         """Verdicts of the invalid files; a file without any record never reaches the stream and has no header."""
         listed = self.spark.read.schema(REJECTS + ", batch long").parquet(self.rejects_path).drop("batch")
-        empty = self.spark.read.parquet(f"{self.root}/manifest").where("bytes = 0")
+        empty = self.spark.read.parquet(self.manifest).where("bytes = 0")
         return listed.where("records > 0 or reason <> 'missing_column'").union(
             empty.select(landing.normalised_path("path"), F.lit(False), F.lit("missing_column"), F.lit(0).cast("bigint"))
         ).union(listed.where("records = 0 and reason = 'missing_column'"))
