@@ -11,7 +11,8 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 
-CACHED_WORDS = 700_000
+# A worker holds up to twice as many words: those asked for lately, and those before them.
+CACHED_WORDS = 200_000
 # Stored ids take two bytes: the vocabulary has 49,408 entries.
 ID_TYPE = "<u2"
 
@@ -34,15 +35,27 @@ def _byte_letters() -> dict[int, int]:
 
 
 class _Known(dict):
-    """Token ids as bytes by text, found by ``encode`` when first asked for."""
+    """Token ids as bytes by text, found by ``encode`` when first asked for.
+
+    Texts in ``older`` move back when asked for again, so frequent ones stay.
+    """
 
     def __init__(self, encode):
         self.encode = encode
+        self.older = {}
 
     def __missing__(self, text: str) -> bytes:
-        ids = self[text] = self.encode(text)
+        ids = self.older.pop(text, None)
+        if ids is None:
+            ids = self.encode(text)
+        self[text] = ids
         return ids
 
+    def age(self) -> None:
+        """Forget the texts that weren't asked for since the last call."""
+        self.older = dict(self)
+        self.clear()
+
 
 class WordEncoder:
     """Token ids of texts as bytes.
@@ -60,10 +73,14 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
         self.merge = self.tokenizer.model.tokenize
-        self.parts = _Known(self._part)
-        self.latin = _Known(lambda word: b"".join(map(self.parts.__getitem__, PART.findall(word))))
+        self.latin = _Known(self._word)
         self.others = _Known(lambda word: array("H", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes())
 
+    def _word(self, word: str) -> bytes:
+        """Ids of a Latin word. Its parts are words too, so a part and the same word alone are held once."""
+        parts = PART.findall(word)
+        return self._part(word) if len(parts) == 1 else b"".join([self.latin[p] for p in parts])
+
     def _part(self, part: str) -> bytes:
         spelled = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
         return array("H", [t.id for t in self.merge(spelled)]).tobytes()
@@ -78,10 +95,10 @@ class WordEncoder:
         return self._mixed(text)
 
     def trim(self) -> None:
-        """Forget all words when there are more than a worker should hold."""
-        if len(self.latin) + len(self.others) > CACHED_WORDS:
-            for known in (self.parts, self.latin, self.others):
-                known.clear()
+        """Forget the words not seen for longest when there are more than a worker should hold."""
+        for known in (self.latin, self.others):
+            if len(known) > CACHED_WORDS:
+                known.age()
 
 
 @lru_cache(maxsize=1)
