@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.llm.word_tokens import ID_TYPE, encoded_parts, vocabulary_file, word_encoder
+from tidemart.llm.workers import release_memory, releasing
 from tidemart.session import fresh_path
 from tidemart.sources.tables import read_table
 
@@ -62,7 +63,7 @@ def token_pieces(docs: DataFrame, key: Column, text: Column, source: Column, end
                 yield out.astype({"doc_id": "Int64"})
 
     read = docs.select(key.alias("doc_id"), text.alias("text"), source.alias("source"))
-    return read.mapInPandas(encoded, f"{PIECES}, task int, before bigint")
+    return read.mapInPandas(releasing(encoded), f"{PIECES}, task int, before bigint")
 
 
 def _phases(totals: Mapping[str, int], targets: Mapping[str, float], lane_tokens: int) -> list[tuple]:
@@ -170,6 +171,7 @@ def packed(
     lane = part.withColumn("lane", F.expr("lane_0 + part")).withColumn("due", F.expr("first + (last - first) * (part / lanes)"))
 
     def filled(rows: pd.DataFrame) -> pd.DataFrame:
+        release_memory()
         return _fill(rows, sequence_tokens, grain)
 
     columns = ["doc_id", "source", "start", "length", "doc_tokens", "ids", "lane", "position", "due", "share"]

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemart.llm.workers import release_memory
 from tidemart.sources.tables import read_table
 
 # kind: pattern, the group whose length counts, its least length.
@@ -75,6 +76,7 @@ def secret_spans(spark: SparkSession, text: str, tokenizer_dir: str | None = Non
     def found(texts: pd.Series) -> pd.Series:
         import tiktoken
 
+        release_memory()
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.value.splitlines())}
         encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
         return pd.Series([[dict(zip(("kind", "start", "end"), s)) for s in spans_of(t or "", lambda run: len(encoding.encode_ordinary(run)))] for t in texts])

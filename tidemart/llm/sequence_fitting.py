@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.llm.word_tokens import ID_TYPE, encoded_parts, vocabulary_file, word_encoder
+from tidemart.llm.workers import releasing
 from tidemart.session import fresh_path
 from tidemart.sources.tables import read_table
 
@@ -210,7 +211,7 @@ def cut_documents(docs: DataFrame, key: str, text: str, end_id: int, room: int,
                 out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids", "task", "place"])
                 yield out.astype({"doc_id": "Int64"})
 
-    return docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).mapInPandas(encoded, PIECES)
+    return docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).mapInPandas(releasing(encoded), PIECES)
 
 
 def packed_whole(

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.llm.components import components
+from tidemart.llm.workers import release_memory
 from tidemart.session import checkpointed
 from tidemart.sources.tables import read_table
 
@@ -59,6 +60,7 @@ def fingerprint(text: str, shingle: int = SHINGLE_WORDS) -> Column:
 
     @F.pandas_udf("bigint")
     def marked(texts: pd.Series) -> pd.Series:
+        release_memory()
         return pd.Series([fingerprint_of(t, shingle) for t in texts], dtype="int64")
 
     return marked(F.col(text).cast("binary"))

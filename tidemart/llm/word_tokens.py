@@ -11,6 +11,8 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 
+from tidemart.llm.workers import release_memory
+
 # A worker holds up to twice as many words: those asked for lately, and those before them.
 CACHED_WORDS = 200_000
 # Stored ids take two bytes: the vocabulary has 49,408 entries.
@@ -111,6 +113,7 @@ def encoded_parts(frame: pd.DataFrame, encoder: WordEncoder, end_id: int, chars:
     """Rows of ``frame`` whose texts have about ``chars`` characters in all, with their ids and ``end_id``."""
     end, texts = np.array([end_id], ID_TYPE).tobytes(), frame["text"].fillna("")
     part = texts.str.len().cumsum() // chars
+    release_memory()
     for _, rows in frame.groupby(part.to_numpy(), sort=False):
         encoder.trim()
         yield rows, [encoder.encode(t) + end for t in texts.loc[rows.index]]
