@@ -10,6 +10,7 @@ from tidemart.operators.cube import kpi_cube
 from tidemart.operators.staging import stage_customers, stage_orders, stage_products
 from tidemart.plans import runs
 from tidemart.sources.layers import Lake
+from tidemart.streaming import replay
 from tidemart.streaming.file_ingest import OrderFileStream
 from tidemart.streaming.revenue import LiveRevenue, figures_to_mart
 
@@ -60,6 +61,27 @@ def test_stream_without_late_rows_stores_only_the_orders_of_each_batch(spark, tm
     assert _stream(spark, str(tmp_path), 7) == ({DAYS[0]: (2, 20), DAYS[1]: (1, 30)}, [(0, 1), (0, 2), (0, 3), (1, 2)])
 
 
+def test_stream_deals_a_large_batch_to_small_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "ROWS_PER_FILE", 10)
+    sizes = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+    small = sizes | {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "200"}
+    seen, apply = [], LiveRevenue._apply
+
+    def watched(self, rows, batch_id):
+        seen.append({key: rows.sparkSession.conf.get(key) for key in small})
+        apply(self, rows, batch_id)
+
+    monkeypatch.setattr(LiveRevenue, "_apply", watched)
+    before = {key: spark.conf.get(key, None) for key in small}
+    live = LiveRevenue(spark, str(tmp_path))
+    rows = raw_frame(spark, "raw_orders", [_order(i, "1", 1, 10, DAYS[0]) for i in range(40)]).coalesce(1)
+    replay.write_chunk(rows, live.source, dt.date(2026, 1, 1))
+    live.run(rows.schema)
+    assert len(list((tmp_path / "source").glob("*.parquet"))) == 4
+    assert seen == [small] and before == {key: spark.conf.get(key, None) for key in small}
+    assert [r.total_orders for r in figures_to_mart(live.current()).collect()] == [40]
+
+
 def test_all_orders_are_staged_once_for_an_incremental_mart(spark, sf0001, monkeypatch):
     staged, stage = [], runs.stage_orders
     monkeypatch.setattr(runs, "stage_orders", lambda raw: staged.append(raw) or stage(raw))

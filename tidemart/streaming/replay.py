@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 # The periods that a replayed chunk may cover, in months.
 PERIODS = {"month": 1, "quarter": 3, "year": 12}
+# A task reads at least one whole file, so this bounds the rows that it may have to sort.
+ROWS_PER_FILE = 250_000
 
 
 def chunk_starts(df: DataFrame, period: str = "quarter") -> list:
@@ -30,7 +32,7 @@ def write_chunk(df: DataFrame, folder: str, start, period: str = "quarter", mode
     """
     date = F.col("_execution_date")
     rows = df.where((date >= F.lit(start)) & (date < F.add_months(F.lit(start), PERIODS[period])))
-    rows.write.mode(mode).parquet(folder)
+    rows.write.mode(mode).option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder)
 
 
 def run_available(stream_writer, checkpoint: str) -> None:

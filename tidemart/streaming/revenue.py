@@ -29,11 +29,16 @@ from tidemart.config import FULL, Profile
 from tidemart.functions.money import MONEY_SUM, per_unit
 from tidemart.functions.parsing import parse_date, parse_id
 from tidemart.operators.versions import keep_first, keep_latest
+from tidemart.session import settings
 from tidemart.streaming.replay import batch_versions, chunk_starts, run_available, write_chunk
 from tidemart.streaming.versions import RAW_ORDER_PARTS, version_text
 
 COUNTED = "struct<order_day: int, revenue: boolean, quantity: bigint, amount_cents: bigint>"
 DELTA_SCHEMA = "order_day int, revenue boolean, sign int, quantity long, amount_cents long"
+# A micro-batch may hold years of orders. Its tasks read small parts and deal the orders to this many at least, so that
+# one task has little to sort; parts that turn out tiny are joined again. Spark needs no buffers to deal rows to 200 parts.
+PART_BYTES = "16m"
+LEAST_PARTS = 200
 FIGURES = "order_day int, orders long, quantity long, amount_cents long, amounts long, quantities long"
 
 
@@ -159,7 +164,14 @@ class LiveRevenue:
         if self.max_lateness_days is not None:
             ordered = F.date_add(F.lit(dt.date(1970, 1, 1)), F.col("counted.order_day"))
             inputs = inputs.where(F.datediff("_execution_date", ordered) <= self.max_lateness_days)
-        run_available(inputs.writeStream.foreachBatch(self._apply), self.checkpoint)
+        parts = max(LEAST_PARTS, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        small_tasks = {
+            "spark.sql.files.maxPartitionBytes": PART_BYTES,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": PART_BYTES,
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(parts),
+        }
+        with settings(self.spark, small_tasks):
+            run_available(inputs.writeStream.foreachBatch(self._apply), self.checkpoint)
 
 
 def stream_daily_revenue(
